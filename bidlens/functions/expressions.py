@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600
 
-# Text that is an optional sign followed by digits.
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+# Text that is an optional sign followed by digits (\z: no trailing line break either).
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 # Text that is a decimal number: optional sign, digits with an optional point, optional exponent.
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Period-of-day names and the hours that map to them (UTC).  Hours 0-5 and
 # 18-23 are Night, 7-10 Morning, and the rest (6 and 11-17) Afternoon.

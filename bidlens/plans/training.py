@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.operators import features as feat
-from bidlens.operators.indexing import apply_category_index, dictionary_sizes, fit_category_index
+from bidlens.operators import indexing as ix
 from bidlens.operators.metrics import evaluation
-from bidlens.operators.model import ClickModel, fit_click_model, fit_weighted_logistic as fit_small_model
+from bidlens.operators import model as mdl
+from bidlens.operators.model import ClickModel
 from bidlens.operators.sampling import keyed_holdout, random_holdout
 from bidlens.operators.scoring import format_predictions
 from bidlens.operators.weighting import class_balance as balance_of
@@ -50,12 +51,12 @@ def random_split(spark: SparkSession, data_dir: str, seed: int | None = None, fr
 def _training_dictionary(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, feat.SlotLayout]:
     table = prepare.training_table(spark, data_dir)
     positive = F.coalesce(F.col("label") == 1.0, F.lit(False))
-    dictionary = fit_category_index(table, CATEGORY_COLUMNS, positive=positive)
-    layout = feat.layout_from(dictionary_sizes(dictionary), CATEGORY_COLUMNS)
+    dictionary = ix.fit_category_index(table, CATEGORY_COLUMNS, positive=positive)
+    layout = feat.layout_from(ix.dictionary_sizes(dictionary), CATEGORY_COLUMNS)
     return table, dictionary, layout
 
 
-def fit_category_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency-ordered dictionary of every category column of the training table."""
     _, dictionary, _ = _training_dictionary(spark, data_dir)
     return dictionary.select("column_name", "value", "rows", "index")
@@ -64,14 +65,14 @@ def fit_category_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_index_min_count(spark: SparkSession, data_dir: str, min_count: int = 100) -> DataFrame:
     """Dictionaries that keep only values held by at least ``min_count`` rows."""
     table = prepare.training_table(spark, data_dir)
-    return fit_category_index(table, CATEGORY_COLUMNS, min_count=min_count).select("column_name", "value", "rows", "index")
+    return ix.fit_category_index(table, CATEGORY_COLUMNS, min_count=min_count).select("column_name", "value", "rows", "index")
 
 
-def apply_category_index_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled impressions indexed with the training dictionaries; unseen values drop the row."""
     _, dictionary, layout = _training_dictionary(spark, data_dir)
     scoring = prepare.scoring_table(spark, data_dir)
-    indexed = apply_category_index(scoring, dictionary, CATEGORY_COLUMNS, skip_unseen=True, sizes=layout.sizes)
+    indexed = ix.apply_category_index(scoring, dictionary, CATEGORY_COLUMNS, skip_unseen=True, sizes=layout.sizes)
     return indexed.select("impid", *[f"{c}Index" for c in CATEGORY_COLUMNS])
 
 
@@ -79,7 +80,7 @@ def scoring_rows_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unlabelled impressions kept and skipped by indexing with the training dictionaries."""
     _, dictionary, layout = _training_dictionary(spark, data_dir)
     scoring = prepare.scoring_table(spark, data_dir)
-    kept = apply_category_index(scoring, dictionary, CATEGORY_COLUMNS, skip_unseen=False, sizes=layout.sizes)
+    kept = ix.apply_category_index(scoring, dictionary, CATEGORY_COLUMNS, skip_unseen=False, sizes=layout.sizes)
     seen = F.lit(True)
     for c in CATEGORY_COLUMNS:
         seen = seen & F.col(f"{c}Index").isNotNull()
@@ -145,7 +146,7 @@ def select_features_fpr(spark: SparkSession, data_dir: str, alpha: float = 0.05)
 
 def fit_weighted_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the class-weighted logistic regression on floor price, site flag and period."""
-    return fit_small_model(prepare.training_table(spark, data_dir))
+    return mdl.fit_weighted_logistic(prepare.training_table(spark, data_dir))
 
 
 @dataclass
@@ -167,14 +168,14 @@ def split_and_fit(model_ready: DataFrame, seed: int | None = None, fraction: flo
     split = materialize(model_ready.withColumn("_holdout", random_holdout(fraction, seed)), "split")
     train = split.where(~F.col("_holdout")).drop("_holdout")
     holdout = split.where(F.col("_holdout")).drop("_holdout")
-    return FittedRun(fit_click_model(train), train, holdout)
+    return FittedRun(mdl.fit_click_model(train), train, holdout)
 
 
 def fit_on(spark: SparkSession, data_dir: str, seed: int | None = None) -> FittedRun:
     return split_and_fit(prepare.training_table(spark, data_dir), seed)
 
 
-def fit_click_model_report(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
+def fit_click_model(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
     """Selected slots of the fitted click model with their coefficients, plus the intercept."""
     return fit_on(spark, data_dir, seed).model.coefficients(spark)
 
