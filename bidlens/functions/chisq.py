@@ -26,7 +26,10 @@ _EPS = 1e-15
 _TINY = 1e-300
 _MAX_ITER = 1_000_000
 
-_lgamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+def _lgamma(a: np.ndarray) -> np.ndarray:
+    return np.array([math.lgamma(v) for v in a.ravel()], dtype=float).reshape(a.shape)
 
 
 def _lower_series(a: np.ndarray, x: np.ndarray) -> np.ndarray:
