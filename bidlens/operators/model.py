@@ -29,7 +29,6 @@ from bidlens.operators.features import (
 )
 from bidlens.operators.indexing import BROADCAST_ROWS, dictionary_sizes, fit_category_index
 from bidlens.schema import CATEGORY_COLUMNS, WEIGHT_COLUMN
-from bidlens.session import materialize
 
 FEATURES = "selectedFeatures"
 
@@ -86,9 +85,9 @@ class ClickModel:
 
 
 def fit_dictionary(train: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS, label: str = "label") -> DataFrame:
-    """Training dictionaries with per-value ``rows`` and ``positives``, written to the checkpoint folder."""
+    """Training dictionaries with per-value ``rows`` and ``positives`` (read from the checkpoint folder)."""
     positive = F.coalesce(F.col(label) == 1.0, F.lit(False))
-    return materialize(fit_category_index(train, cols, positive=positive), "dictionary")
+    return fit_category_index(train, cols, positive=positive)
 
 
 def select_slots(

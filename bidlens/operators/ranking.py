@@ -2,18 +2,18 @@
 
 A window ``row_number() OVER (PARTITION BY group ORDER BY ...)`` sends every
 row of a group to one task; a category column with tens of millions of
-distinct values would then be sorted by a single task.  Here the rows are
-range-partitioned and sorted by the full order (group first), each row gets
-its partition id and position, and a tiny table of per-partition row counts
-turns positions into global numbers.  A group's numbers start at the global
-number of its first row.  All steps are distributed; only the per-partition
-counts (one row per partition) and the per-group starts (one row per group)
-are broadcast.
+distinct values would then be sorted by a single task.  Here, as in
+``RDD.zipWithIndex``, the rows are range-partitioned and sorted by the full
+order (group first), and each row gets its partition index and position.
+One small aggregation, with a row per (partition, group) pair, gives the row
+counts that turn positions into numbers; it is bounded by the number of
+partitions plus groups, and is the only thing that reaches the driver.
+The result is a projection over the pinned rows, cheap to read many times.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.session import materialize
@@ -27,20 +27,37 @@ def number_within_groups(df: DataFrame, group_col: str, order: list[Column], out
     ``order`` must make rows of a group unique (ties broken to the last
     column), so the numbering is deterministic.
     """
+    spark = df.sparkSession
     ordered = df.orderBy(F.col(group_col), *order).withColumn("_rid", F.monotonically_increasing_id())
-    # Pin the ids: the per-partition counts and the rows must come from one and the same run.
-    pinned = materialize(ordered, "ordered")
-    part = F.shiftright(F.col("_rid"), _PARTITION_SHIFT)
-    sizes = pinned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition of the sorted table: small by construction.
-    offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    positioned = pinned.join(F.broadcast(offsets), part == F.col("_part")).withColumn(
-        "_pos", F.col("_before") + F.col("_rid") - F.col("_first")
+    # Pin the ids: the counts below and the rows must come from one and the same run.
+    pinned = materialize(ordered, "ordered").withColumn("_part", F.shiftright(F.col("_rid"), _PARTITION_SHIFT))
+    stats = (
+        pinned.groupBy("_part", group_col)
+        .agg(F.count(F.lit(1)).alias("n"), F.min("_rid").alias("first"))
+        .orderBy("_part", "first")
+        .collect()
     )
-    # One row per group.
-    starts = positioned.groupBy(group_col).agg(F.min("_pos").alias("_start"))
-    numbered = positioned.join(F.broadcast(starts), group_col).withColumn(
-        out_col, (F.col("_pos") - F.col("_start")).cast("double")
+    part_offset: dict[int, int] = {}
+    part_first: dict[int, int] = {}
+    group_start: dict = {}
+    position = 0
+    for row in stats:
+        part = row["_part"]
+        if part not in part_offset:
+            part_offset[part] = position
+            part_first[part] = row["first"]
+        group = row[group_col]
+        if group not in group_start:
+            group_start[group] = position
+        position += row["n"]
+    parts = spark.createDataFrame(
+        [(p, part_offset[p] - part_first[p]) for p in part_offset], "_part bigint, _shift bigint"
     )
-    return numbered.select(*df.columns, out_col)
+    group_type = df.schema[group_col].dataType.simpleString()
+    groups = spark.createDataFrame(
+        [(g, s) for g, s in group_start.items()], f"{group_col} {group_type}, _start bigint"
+    )
+    # Both tables hold one row per partition or per group: small by construction.
+    numbered = pinned.join(F.broadcast(parts), "_part").join(F.broadcast(groups), group_col)
+    index = (F.col("_rid") + F.col("_shift") - F.col("_start")).cast("double")
+    return numbered.select(*df.columns, index.alias(out_col))

@@ -33,44 +33,37 @@ def _variant(line: Column) -> Column:
     return F.try_parse_json(line)
 
 
-def is_json_object(line: Column | str) -> Column:
-    """True when the text, white space trimmed, is one JSON object (an empty object too)."""
-    line = F.col(line) if isinstance(line, str) else line
-    v = _variant(line)
+def _object_check(v: Column, line: Column) -> Column:
     trimmed = F.rtrim(line, F.lit(JSON_WHITESPACE))
     return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & trimmed.endswith("}"), F.lit(False))
 
 
-def _field(v: Column, name: str) -> tuple[Column, Column]:
-    path = f"$['{name}']"
-    value = F.try_variant_get(v, path, "variant")
-    return value, F.schema_of_variant(value)
-
-
-def _string(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$['{name}']", "string")
+def is_json_object(line: Column | str) -> Column:
+    """True when the text, white space trimmed, is one JSON object (an empty object too)."""
+    line = F.col(line) if isinstance(line, str) else line
+    return _object_check(_variant(line), line)
 
 
-def _typed_field(v: Column, field: T.StructField) -> Column:
-    name = field.name
-    _, kind = _field(v, name)
-    text = _string(v, name)
+def _typed_field(value: Column, name: str, data_type: T.DataType) -> Column:
+    """The typed value of one field from its JSON sub-value (null when the key is absent)."""
+    kind = F.schema_of_variant(value)
+    text = F.try_variant_get(value, "$", "string")
     if name == "timestamp":
-        expr = F.when(kind == "BIGINT", F.try_variant_get(v, f"$['{name}']", "bigint")).when(
+        expr = F.when(kind == "BIGINT", F.try_variant_get(value, "$", "bigint")).when(
             (kind == "STRING") & text.rlike(INTEGER_TEXT_PATTERN), text.try_cast("bigint")
         )
     elif name == "bidfloor":
         is_number = kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL")
-        expr = F.when(is_number, F.try_variant_get(v, f"$['{name}']", "double")).when(
+        expr = F.when(is_number, F.try_variant_get(value, "$", "double")).when(
             (kind == "STRING") & text.rlike(DECIMAL_TEXT_PATTERN), text.try_cast("double")
         )
     elif name == "size":
-        expr = F.when(kind.isin(*_INTEGER_ARRAY_TYPES), F.try_variant_get(v, f"$['{name}']", "array<bigint>"))
+        expr = F.when(kind.isin(*_INTEGER_ARRAY_TYPES), F.try_variant_get(value, "$", "array<bigint>"))
     elif name == "label":
         expr = F.when(kind.isin("BOOLEAN", "STRING"), text)
     else:
         expr = F.when(kind == "STRING", text)
-    out_type = T.StringType() if name == "label" else field.dataType
+    out_type = T.StringType() if name == "label" else data_type
     return expr.cast(out_type).alias(name)
 
 
@@ -81,11 +74,14 @@ def parse_impression_lines(
 
     Output columns: ``keep``, then the schema's fields in order (``label`` as
     text: 'true', 'false' or the string received).  Lines received twice give
-    two rows.
+    two rows.  Each line is parsed once and each field looked up once.
     """
-    v = _variant(F.col(line_col))
-    parsed = df.select(*keep, v.alias("_json"), is_json_object(line_col).alias("_is_object"))
-    return parsed.where("_is_object").select(*keep, *[_typed_field(F.col("_json"), f) for f in schema.fields])
+    parsed = df.select(*keep, F.col(line_col).alias("_line"), _variant(F.col(line_col)).alias("_json"))
+    objects = parsed.where(_object_check(F.col("_json"), F.col("_line")))
+    fields = objects.select(
+        *keep, *[F.try_variant_get(F.col("_json"), f"$['{f.name}']", "variant").alias(f"_f{i}") for i, f in enumerate(schema.fields)]
+    )
+    return fields.select(*keep, *[_typed_field(F.col(f"_f{i}"), f.name, f.dataType) for i, f in enumerate(schema.fields)])
 
 
 def quarantine_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
