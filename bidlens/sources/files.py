@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlens.schema import SCORING_TEXT_SCHEMA
 from bidlens.sources.json_lines import parse_impression_lines, quarantine_lines
 from bidlens.sources.scoring_text import cast_scoring_text
 
@@ -43,8 +42,12 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, schema: T.Stru
 
 
 def read_scoring_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Unlabelled impressions from CSV text with a header, cast to the declared types."""
-    return cast_scoring_text(read_csv(spark, path, header=True, schema=SCORING_TEXT_SCHEMA))
+    """Unlabelled impressions from CSV text with a header, cast to the declared types.
+
+    Columns are matched by their header names, so files with extra columns or
+    another column order read correctly; every value is first read as text.
+    """
+    return cast_scoring_text(read_csv(spark, path, header=True))
 
 
 def load_table(spark: SparkSession, path: str, format: str | None = None) -> DataFrame:
