@@ -134,10 +134,11 @@ def chi_square_scores(
     expected count is zero do not occur; a dof of 0 gives statistic 0 and p 1.
     """
     spark = df.sparkSession
-    totals = label_totals(df, label)  # one row, read through scalar subqueries
-    n = totals.select(F.col("n").cast("double")).scalar()
-    p = totals.select(F.col("p").cast("double")).scalar()
-    labels = totals.select("labels").scalar()
+    # One row, read through a single scalar subquery.
+    totals = label_totals(df, label).select(F.struct("n", "p", "labels").alias("t")).scalar()
+    n = totals["n"].cast("double")
+    p = totals["p"].cast("double")
+    labels = totals["labels"]
     q = n - p
     dof_labels = labels - 1
 

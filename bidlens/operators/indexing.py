@@ -61,24 +61,51 @@ def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
     return {r["column_name"]: r["n"] for r in dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def lookup_join(
+KEY_SEPARATOR = "\u0001"
+
+
+def entry_key(column_name: Column | str, value: Column) -> Column:
+    """Key of a (column, value) entry; null when the value is null."""
+    name = F.lit(column_name) if isinstance(column_name, str) else column_name
+    return F.concat(name, F.lit(KEY_SEPARATOR), value.cast("string"))
+
+
+def lookup_table(table: DataFrame, value_cols: Sequence[str], name_col: str = "column_name", key_col: str = "value") -> DataFrame:
+    """``_key`` plus ``_v_<col>`` for each of ``value_cols``: one lookup for every column at once.
+
+    All per-column joins read this same table unchanged, so Spark builds its
+    broadcast (or its shuffle) once and reuses it, instead of once per column.
+    """
+    values = [F.col(v).alias(f"_v_{v}") for v in value_cols]
+    return table.select(entry_key(F.col(name_col), F.col(key_col)).alias("_key"), *values)
+
+
+def join_entries(
     df: DataFrame,
     lookup: DataFrame,
-    on: str,
-    how: str = "inner",
-    lookup_rows: int | None = None,
+    cols: Sequence[str],
+    outputs: dict[str, dict[str, str]],
+    how: str,
+    total_rows: int,
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Join ``df`` to a lookup table keyed by a column named ``_key`` (matched against ``on``).
+    """Join ``df`` to ``lookup`` once per column of ``cols`` on the column's entry key.
 
-    The lookup is broadcast when its known row count is within
-    ``broadcast_rows``; otherwise both sides are shuffled on the key and
-    adaptive execution splits skewed keys.  ``df`` keeps its column order and
-    the lookup's other columns follow.
+    ``outputs[c]`` maps a lookup value column to the name it takes for column
+    ``c``.  The lookup is broadcast when its row count is within
+    ``broadcast_rows``; otherwise each join shuffles, and adaptive execution
+    splits skewed keys.
     """
-    side = F.broadcast(lookup) if lookup_rows is not None and lookup_rows <= broadcast_rows else lookup
-    joined = df.join(side, df[on] == side["_key"], how)
-    return joined.drop(side["_key"])
+    side = F.broadcast(lookup) if total_rows <= broadcast_rows else lookup
+    out = df
+    for c in cols:
+        out = out.join(side, entry_key(c, F.col(c)) == F.col("_key"), how)
+        if how != "left_semi":
+            out = out.drop("_key")
+            for src, dst in outputs.get(c, {}).items():
+                out = out.withColumnRenamed(f"_v_{src}", dst)
+            out = out.drop(*[v for v in lookup.columns if v != "_key"])
+    return out
 
 
 def apply_category_index(
@@ -94,18 +121,20 @@ def apply_category_index(
 
     With ``skip_unseen`` a row is dropped when any of its values (or a null)
     is missing from that column's dictionary; otherwise the index is null.
-    Small dictionaries are joined first, so the shuffled joins see fewer rows.
     """
     sizes = sizes if sizes is not None else dictionary_sizes(dictionary)
-    how = "inner" if skip_unseen else "left"
-    out = df
-    for c in sorted(cols, key=lambda c: sizes.get(c, 0)):
-        lookup = dictionary.where(F.col("column_name") == c).select(
-            F.col("value").alias("_key"), F.col("index").alias(f"{c}{suffix}")
-        )
-        out = lookup_join(out, lookup, c, how, sizes.get(c, 0), broadcast_rows)
-    keep = [c for c in df.columns] + [f"{c}{suffix}" for c in cols]
-    return out.select(*keep)
+    lookup = lookup_table(dictionary, ["index"])
+    outputs = {c: {"index": f"{c}{suffix}"} for c in cols}
+    total = sum(sizes.get(c, 0) for c in sizes)
+    out = join_entries(df, lookup, cols, outputs, "inner" if skip_unseen else "left", total, broadcast_rows)
+    return out.select(*df.columns, *[f"{c}{suffix}" for c in cols])
+
+
+def keep_seen(
+    df: DataFrame, dictionary: DataFrame, cols: Sequence[str], total_rows: int, broadcast_rows: int = BROADCAST_ROWS
+) -> DataFrame:
+    """Rows whose values in ``cols`` all occur in the dictionaries (a semi-join per column)."""
+    return join_entries(df, lookup_table(dictionary, []), cols, {}, "left_semi", total_rows, broadcast_rows)
 
 
 def _fitting_entries(cols: Sequence[str], sequential: bool) -> Column:

@@ -27,7 +27,7 @@ from bidlens.operators.features import (
     select_fpr,
     select_top,
 )
-from bidlens.operators.indexing import BROADCAST_ROWS, dictionary_sizes, fit_category_index
+from bidlens.operators.indexing import BROADCAST_ROWS, dictionary_sizes, fit_category_index, keep_seen
 from bidlens.schema import CATEGORY_COLUMNS, WEIGHT_COLUMN
 
 FEATURES = "selectedFeatures"
@@ -60,14 +60,9 @@ class ClickModel:
         return selected_vector(self.selected, self.bidfloor)
 
     def keep_seen(self, df: DataFrame) -> DataFrame:
-        """Rows whose category values all occur in the training dictionaries (a semi-join per column)."""
-        out = df
-        for c in sorted(self.layout.columns, key=lambda c: self.layout.sizes.get(c, 0)):
-            lookup = self.dictionary.where(F.col("column_name") == c).select(F.col("value").alias("_key"))
-            rows = self.layout.sizes.get(c, 0)
-            side = F.broadcast(lookup) if rows <= self.broadcast_rows else lookup
-            out = out.join(side, out[c] == side["_key"], "left_semi")
-        return out
+        """Rows whose category values all occur in the training dictionaries."""
+        total = sum(self.layout.sizes.values())
+        return keep_seen(df, self.dictionary, self.layout.columns, total, self.broadcast_rows)
 
     def transform(self, df: DataFrame, skip_unseen: bool = True) -> DataFrame:
         """Add ``probability`` (of a click) and ``prediction`` (1.0 when probability > 0.5)."""
