@@ -66,6 +66,18 @@ def hour_window_start(ts: Column | str) -> Column:
     return ts - F.pmod(ts, F.lit(SECONDS_PER_HOUR))
 
 
+def epoch_seconds_ntz(ts: Column | str) -> Column:
+    """Exact epoch seconds (decimal, microseconds kept) of a wall-clock timestamp read as UTC.
+
+    Built from the value's date and time-of-day fields, so no session time
+    zone (and no daylight-saving shift) enters the result.
+    """
+    ts = _col(ts)
+    days = F.unix_date(ts.cast("date")).cast("decimal(38,6)")
+    clock = F.hour(ts) * 3600 + F.minute(ts) * 60
+    return days * SECONDS_PER_DAY + clock.cast("decimal(38,6)") + F.date_part(F.lit("SECOND"), ts).cast("decimal(38,6)")
+
+
 def normalize_interests(text: Column | str) -> Column:
     """Reduce a comma-separated interest list to its distinct top-level codes.
 

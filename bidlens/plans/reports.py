@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bidlens.functions.expressions import (
     epoch_day,
+    epoch_seconds_ntz,
     label_flag,
     normalize_interests,
     size_key,
@@ -137,18 +138,11 @@ def scoring_text_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_number_text(prepare.raw_scoring_text(spark, data_dir))
 
 
-def received_seconds(received_at: str = "received_at"):
-    """Exact epoch seconds (decimal, microsecond precision) of a UTC wall-clock timestamp."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(received_at))
-    return micros.cast("decimal(38,6)") / F.lit(1_000_000)
-
-
 def late_arrival_report(spark: SparkSession, data_dir: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Per arrival day: received lines with an event time, and those that arrived late."""
     parsed = parse_impression_lines(prepare.json_lines(spark, data_dir), keep=("line_id", "received_at"))
     timed = parsed.where(F.col("timestamp").isNotNull())
-    delay = received_seconds() - F.col("timestamp").cast("decimal(38,6)")
+    delay = epoch_seconds_ntz("received_at") - F.col("timestamp").cast("decimal(38,6)")
     return timed.groupBy(F.col("received_at").cast("date").alias("received_day")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(delay > late_after).alias("late_lines")
     )

@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bidlens.functions.expressions import day_period, hour_window_start, label_flag, label_to_double, utc_hour
+from bidlens.functions.expressions import (
+    day_period,
+    epoch_seconds_ntz,
+    hour_window_start,
+    label_flag,
+    label_to_double,
+    utc_hour,
+)
 from bidlens.operators.cleaning import clean_impressions, fill_categories
 from bidlens.operators.metrics import confusion_counts
 from bidlens.operators.scoring import score_with_weights
@@ -146,10 +153,6 @@ def streaming_hourly_counts(spark: SparkSession, data_dir: str, paths: StreamPat
     return read_upsert_log(spark, paths.output, ["window_start", "exchange"], HOURLY_SCHEMA)
 
 
-def _epoch_seconds(ts_ntz: Column) -> Column:
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts_ntz)
-
-
 def hourly_counts_watermark_stream(lines: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Hourly counts per exchange that close each hour once the watermark passes it.
 
@@ -158,7 +161,7 @@ def hourly_counts_watermark_stream(lines: DataFrame, delay: str = WATERMARK_DELA
     the watermark to the far future, so they are left out.
     """
     parsed = _parsed_lines(lines).where(F.col("timestamp").isNotNull())
-    plausible = parsed.where(F.col("timestamp") <= _epoch_seconds(F.col("received_at")) + FUTURE_TOLERANCE_SECONDS)
+    plausible = parsed.where(F.col("timestamp") <= epoch_seconds_ntz("received_at") + FUTURE_TOLERANCE_SECONDS)
     timed = plausible.withColumn("event_time", F.timestamp_seconds("timestamp"))
     counts = (
         timed.withWatermark("event_time", delay)

@@ -104,3 +104,10 @@ def test_valid_double(spark):
 def test_lowercase_keeps_spaces(spark):
     got = _one(spark, F.lower("s"), [(" iOS",), ("ANDROID",), (None,)], "s string")
     assert got == [" ios", "android", None]
+
+
+def test_epoch_seconds_ignore_session_zone(spark):
+    # 2026-03-08 is a daylight-saving change day in the session's zone; the result must not shift.
+    df = spark.createDataFrame([("2026-03-08 12:00:00.250000",), ("1970-01-01 00:00:01",)], "s string")
+    got = [float(r[0]) for r in df.select(X.epoch_seconds_ntz(F.col("s").cast("timestamp_ntz"))).collect()]
+    assert got == [1772971200.25, 1.0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import duckdb
@@ -33,7 +34,7 @@ def _duckdb_rows(sql: str, folder: Path) -> tuple[list[str], list[tuple]]:
 
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
-FOLDERS = ("sf0.001", "odd")
+FOLDERS = tuple(os.environ.get("BIDLENS_TEST_FOLDERS", "sf0.001,odd").split(","))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
