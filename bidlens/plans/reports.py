@@ -101,6 +101,16 @@ def publisher_leaderboard(spark: SparkSession, data_dir: str, k: int = 20) -> Da
     return top.select("publisher", "rank", "rows", "positives", R._rate(), (F.col("rows") / total).alias("share"))
 
 
+def publisher_daily_click_rate(spark: SparkSession, data_dir: str, min_rows: int = 1) -> DataFrame:
+    """Impressions, clicks and click rate per publisher and UTC day, to spot publishers whose rate moves.
+
+    Days with fewer than ``min_rows`` impressions for a publisher are left out.
+    """
+    raw = prepare.raw_training(spark, data_dir).where(F.col("publisher").isNotNull() & F.col("timestamp").isNotNull())
+    counts = R.rate_by(raw, ["publisher", epoch_day("timestamp").alias("epoch_day")], label_flag("label"))
+    return counts.where(F.col("rows") >= min_rows)
+
+
 def os_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw operating-system spellings, the cleaned value each becomes, and row counts."""
     raw = prepare.raw_training(spark, data_dir)

@@ -186,6 +186,24 @@ def holdout_predictions(spark: SparkSession, data_dir: str, seed: int | None = N
     return run.model.transform(run.holdout).select("impid", "label", "probability", "prediction")
 
 
+def holdout_calibration(spark: SparkSession, data_dir: str, seed: int | None = None, bands: int = 10) -> DataFrame:
+    """Calibration of the fitted click model on the holdout, per probability band.
+
+    Holdout rows are put in ``bands`` equal-width bands of predicted
+    probability; per band: rows, mean predicted probability, observed click
+    rate and clicks.  Class weighting shifts probabilities towards 0.5, which
+    this report makes visible.
+    """
+    preds = holdout_predictions(spark, data_dir, seed)
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    return preds.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("click_rate"),
+        F.sum("label").cast("bigint").alias("clicks"),
+    )
+
+
 def holdout_metrics(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
     """Confusion counts, precision and recall of the fitted click model on the holdout."""
     return evaluation(holdout_predictions(spark, data_dir, seed))
