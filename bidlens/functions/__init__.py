@@ -5,6 +5,7 @@ from bidlens.functions.expressions import (
     INTEGER_TEXT_PATTERN,
     day_period,
     epoch_day,
+    epoch_seconds_ntz,
     hour_window_start,
     label_flag,
     label_text,
@@ -24,6 +25,7 @@ __all__ = [
     "INTEGER_TEXT_PATTERN",
     "day_period",
     "epoch_day",
+    "epoch_seconds_ntz",
     "hour_window_start",
     "label_flag",
     "label_text",
