@@ -70,14 +70,65 @@ def entry_key(column_name: Column | str, value: Column) -> Column:
     return F.concat(name, F.lit(KEY_SEPARATOR), value.cast("string"))
 
 
-def lookup_table(table: DataFrame, value_cols: Sequence[str], name_col: str = "column_name", key_col: str = "value") -> DataFrame:
-    """``_key`` plus ``_v_<col>`` for each of ``value_cols``: one lookup for every column at once.
+def lookup_table(
+    table: DataFrame,
+    value_cols: Sequence[str],
+    name_col: str = "column_name",
+    key_col: str = "value",
+    rows_col: str | None = None,
+) -> DataFrame:
+    """``_key``, ``_col`` and ``_v_<col>`` for each of ``value_cols``: one lookup for every column at once.
 
     All per-column joins read this same table unchanged, so Spark builds its
     broadcast (or its shuffle) once and reuses it, instead of once per column.
+    With ``rows_col`` (the entry's row count) the lookup also carries
+    ``_rows``, which lets large lookups treat hot keys separately.
     """
     values = [F.col(v).alias(f"_v_{v}") for v in value_cols]
-    return table.select(entry_key(F.col(name_col), F.col(key_col)).alias("_key"), *values)
+    extra = [F.col(rows_col).cast("bigint").alias("_rows")] if rows_col else []
+    return table.select(
+        entry_key(F.col(name_col), F.col(key_col)).alias("_key"), F.col(name_col).alias("_col"), *values, *extra
+    )
+
+
+def _value_columns(lookup: DataFrame) -> list[str]:
+    return [c for c in lookup.columns if c.startswith("_v_")]
+
+
+def _hot_threshold(lookup: DataFrame) -> int:
+    """Row count from which a key is hot: its column's rows divided by the shuffle partitions."""
+    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # One row per category column reaches the driver.
+    per_column = lookup.groupBy("_col").agg(F.sum("_rows").alias("n")).agg(F.max("n").alias("n")).first()["n"]
+    return max(int((per_column or 0) // max(partitions, 1)), 1)
+
+
+def _join_split_hot(out: DataFrame, lookup: DataFrame, c: str, how: str, hot_rows: int) -> DataFrame:
+    """Join one column to a large lookup, sending hot keys through a broadcast.
+
+    Hot entries (at most the shuffle-partition count per column) are
+    broadcast; the rest is shuffle-joined.  Rows holding a hot value get a
+    scattered key for the shuffle join, so they spread over all reducers
+    instead of landing on one.
+    """
+    partitions = int(out.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = _value_columns(lookup)
+    hot = lookup.where(F.col("_rows") >= hot_rows).select(
+        F.col("_key").alias("_hk"), *[F.col(v).alias(f"_h{v}") for v in values]
+    )
+    cold = lookup.where(F.col("_rows") < hot_rows).select(
+        F.col("_key").alias("_ck"), *[F.col(v).alias(f"_c{v}") for v in values]
+    )
+    key = entry_key(c, F.col(c))
+    with_hot = out.join(F.broadcast(hot), key == F.col("_hk"), "left")
+    scattered = F.concat(F.lit(KEY_SEPARATOR * 2), (F.rand(17) * partitions).cast("int").cast("string"))
+    with_hot = with_hot.withColumn("_sk", F.when(F.col("_hk").isNotNull(), scattered).otherwise(key))
+    both = with_hot.join(cold, F.col("_sk") == F.col("_ck"), "left")
+    found = F.col("_hk").isNotNull() | F.col("_ck").isNotNull()
+    if how in ("inner", "left_semi"):
+        both = both.where(found)
+    merged = both.select(*out.columns, *[F.coalesce(F.col(f"_h{v}"), F.col(f"_c{v}")).alias(v) for v in values])
+    return merged if how != "left_semi" else merged.select(*out.columns)
 
 
 def join_entries(
@@ -93,18 +144,28 @@ def join_entries(
 
     ``outputs[c]`` maps a lookup value column to the name it takes for column
     ``c``.  The lookup is broadcast when its row count is within
-    ``broadcast_rows``; otherwise each join shuffles, and adaptive execution
-    splits skewed keys.
+    ``broadcast_rows``.  Otherwise each join shuffles: a lookup that knows
+    its entries' row counts sends hot keys through a small broadcast and
+    scatters their rows; one that does not relies on adaptive skew-join
+    splitting.
     """
-    side = F.broadcast(lookup) if total_rows <= broadcast_rows else lookup
+    values = _value_columns(lookup)
+    broadcast = total_rows <= broadcast_rows
+    split_hot = not broadcast and "_rows" in lookup.columns
+    hot_rows = _hot_threshold(lookup) if split_hot else 0
+    side = F.broadcast(lookup) if broadcast else lookup
     out = df
     for c in cols:
-        out = out.join(side, entry_key(c, F.col(c)) == F.col("_key"), how)
+        if split_hot:
+            out = _join_split_hot(out, lookup, c, how, hot_rows)
+        else:
+            out = out.join(side, entry_key(c, F.col(c)) == F.col("_key"), how)
+            if how != "left_semi":
+                out = out.drop("_key", "_col", "_rows")
         if how != "left_semi":
-            out = out.drop("_key")
             for src, dst in outputs.get(c, {}).items():
                 out = out.withColumnRenamed(f"_v_{src}", dst)
-            out = out.drop(*[v for v in lookup.columns if v != "_key"])
+            out = out.drop(*values)
     return out
 
 
@@ -123,7 +184,7 @@ def apply_category_index(
     is missing from that column's dictionary; otherwise the index is null.
     """
     sizes = sizes if sizes is not None else dictionary_sizes(dictionary)
-    lookup = lookup_table(dictionary, ["index"])
+    lookup = lookup_table(dictionary, ["index"], rows_col="rows")
     outputs = {c: {"index": f"{c}{suffix}"} for c in cols}
     total = sum(sizes.get(c, 0) for c in sizes)
     out = join_entries(df, lookup, cols, outputs, "inner" if skip_unseen else "left", total, broadcast_rows)
@@ -134,7 +195,7 @@ def keep_seen(
     df: DataFrame, dictionary: DataFrame, cols: Sequence[str], total_rows: int, broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Rows whose values in ``cols`` all occur in the dictionaries (a semi-join per column)."""
-    return join_entries(df, lookup_table(dictionary, []), cols, {}, "left_semi", total_rows, broadcast_rows)
+    return join_entries(df, lookup_table(dictionary, [], rows_col="rows"), cols, {}, "left_semi", total_rows, broadcast_rows)
 
 
 def _fitting_entries(cols: Sequence[str], sequential: bool) -> Column:

@@ -146,3 +146,19 @@ def test_duplicate_versions(spark):
     df = spark.createDataFrame(rows, "impid string, bidfloor double, label boolean")
     got = {r.impid: (r.copies, r.versions) for r in duplicate_keys(df).collect()}
     assert got == {"a": (2, 1), "b": (3, 2)}
+
+
+@pytest.mark.parametrize("skip", [True, False])
+def test_large_lookup_splits_hot_keys(spark, skip):
+    # One value holds a third of the rows; the shuffle path must give the broadcast path's answer.
+    rows = [("hot",)] * 300 + [(f"v{i % 200}",) for i in range(600)] + [(None,)] * 5
+    train = spark.createDataFrame(rows, "c string")
+    d = indexing.fit_category_index(train, ["c"])
+    new = spark.createDataFrame(rows + [("unseen",)] * 3, "c string").withColumn("id", F.monotonically_increasing_id())
+    small = indexing.apply_category_index(new, d, ["c"], skip_unseen=skip)
+    large = indexing.apply_category_index(new, d, ["c"], skip_unseen=skip, broadcast_rows=0)
+    a = sorted((r.id, r.cIndex) for r in small.collect())
+    b = sorted((r.id, r.cIndex) for r in large.collect())
+    assert a == b and len(a) == (900 if skip else 908)
+    kept = indexing.keep_seen(new, d, ["c"], total_rows=10**9, broadcast_rows=0)
+    assert kept.count() == 900
