@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bidlens.functions.chisq import chi2_pvalue_column
-from bidlens.operators.indexing import BROADCAST_ROWS, apply_category_index, category_entries
+from bidlens.operators.indexing import apply_category_index
 
 
 @dataclass(frozen=True)
@@ -69,21 +69,22 @@ def one_hot_rows(df: DataFrame, dictionary: DataFrame, layout: SlotLayout, id_co
     """One row per input row and category column: ``id, column_name, width, hot_slot``.
 
     ``hot_slot`` is the value's index within the block, null for the last index.
+    Values are indexed with the dictionary lookups (hot keys handled there),
+    then unpivoted; block widths are constants of the layout.
     """
-    spark = df.sparkSession
-    long = category_entries(df, layout.columns, [F.col(id_col)])
-    lookup = dictionary.select("column_name", F.col("value").alias("_value"), "index")
-    total = sum(layout.sizes.values())
-    lookup = F.broadcast(lookup) if total <= BROADCAST_ROWS else lookup
-    blocks = F.broadcast(layout.table(spark))
-    joined = long.join(lookup, (long["column_name"] == lookup["column_name"]) & (long["value"] == lookup["_value"]))
-    joined = joined.drop(lookup["column_name"]).join(blocks, "column_name")
-    return joined.select(
-        id_col,
-        "column_name",
-        F.col("width").cast("int").alias("width"),
-        F.when(F.col("index") < F.col("k") - 1, F.col("index")).cast("int").alias("hot_slot"),
-    )
+    indexed = apply_category_index(df, dictionary, layout.columns, skip_unseen=False, sizes=layout.sizes)
+    entries = []
+    for c in layout.columns:
+        idx = F.col(f"{c}Index")
+        width = layout.width(c)
+        entries.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(width).alias("width"),
+                F.when(idx < width, idx).cast("int").alias("hot_slot"),
+            )
+        )
+    return indexed.select(id_col, F.inline(F.array(*entries)))
 
 
 def slot_entries(layout: SlotLayout, bidfloor: str = "bidfloor", suffix: str = "Index") -> Column:
