@@ -10,6 +10,7 @@ row and positive counts, and only slot 0 needs its own aggregation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,10 @@ from bidlens.functions.chisq import chi2_pvalue_column
 from bidlens.operators.indexing import apply_category_index
 
 
+# Feature slots per Python task when their p-values are computed.
+SLOTS_PER_TASK = 200_000
+
+
 @dataclass(frozen=True)
 class SlotLayout:
     """Where each category column's one-hot block starts, and how wide it is."""
@@ -178,7 +183,9 @@ def chi_square_scores(
 
     scores = first.unionByName(one_hot)
     scores = scores.withColumn("statistic", F.when(F.col("dof") > 0, F.col("statistic")).otherwise(F.lit(0.0)))
-    return scores.withColumn("p_value", chi2_pvalue_column(F.col("statistic"), F.col("dof")))
+    # The slot count is known here: give each Python task a bounded batch of slots.
+    tasks = max(1, math.ceil(layout.total_width / SLOTS_PER_TASK))
+    return scores.repartition(tasks).withColumn("p_value", chi2_pvalue_column(F.col("statistic"), F.col("dof")))
 
 
 def select_top(scores: DataFrame, num_features: int = 50) -> DataFrame:
