@@ -27,7 +27,7 @@ from bidlens.operators.features import (
     select_fpr,
     select_top,
 )
-from bidlens.operators.indexing import BROADCAST_ROWS, dictionary_sizes, fit_category_index, keep_seen
+from bidlens.operators.indexing import BROADCAST_ROWS, fit_category_index, keep_seen
 from bidlens.schema import CATEGORY_COLUMNS, WEIGHT_COLUMN
 
 FEATURES = "selectedFeatures"
@@ -120,13 +120,20 @@ def fit_click_model(
     ``label``, ``classWeightCol``); persist it first, the fit reads it several times.
     """
     dictionary = fit_dictionary(train, cols, label)
-    layout = layout_from(dictionary_sizes(dictionary), cols)
+    # One small row per category column: its number of values, rows and positives.
+    summary = dictionary.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("rows").alias("n"), F.sum("positives").alias("p")
+    ).collect()
+    layout = layout_from({r["column_name"]: r["k"] for r in summary}, cols)
+    n = max((r["n"] for r in summary), default=0)
+    p = max((r["p"] for r in summary), default=0)
+    if n == 0:
+        raise ValueError("the training table is empty")
+    if p in (0, n):
+        raise ValueError("the training table holds a single label class; the classifier needs both")
     selected = select_slots(train, dictionary, layout, selector, num_features, fpr, label)
     if not selected:
-        raise ValueError("no feature slot was selected; the training table is empty or has no category")
-    labels = train.agg(F.count_distinct(label).alias("k")).first()["k"]
-    if labels < 2:
-        raise ValueError("the training table holds a single label class; the classifier needs both")
+        raise ValueError("no feature slot was selected")
     lr = LogisticRegression(
         featuresCol=FEATURES,
         labelCol=label,

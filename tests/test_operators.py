@@ -162,3 +162,13 @@ def test_large_lookup_splits_hot_keys(spark, skip):
     assert a == b and len(a) == (900 if skip else 908)
     kept = indexing.keep_seen(new, d, ["c"], total_rows=10**9, broadcast_rows=0)
     assert kept.count() == 900
+
+
+def test_click_model_rejects_one_class(spark):
+    from bidlens.operators.model import fit_click_model
+
+    cols = ["appOrSite", "exchange", "media", "os", "publisher", "size", "period", "interests"]
+    rows = [tuple(f"{c}{i % 3}" for c in cols) + (0.5, 0.0, 1.0) for i in range(30)]
+    schema = ", ".join(f"{c} string" for c in cols) + ", bidfloor double, label double, classWeightCol double"
+    with pytest.raises(ValueError, match="single label class"):
+        fit_click_model(spark.createDataFrame(rows, schema))
