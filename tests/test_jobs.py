@@ -70,3 +70,11 @@ def test_joint_and_sequential_keep_same_rows(spark, data_dir):
     a = export.export_indexed(spark, data_dir).select("impid").groupBy("impid").count()
     b = export.export_indexed_joint(spark, data_dir).select("impid").groupBy("impid").count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_holdout_calibration_covers_holdout(spark, data_dir):
+    bands = training.holdout_calibration(spark, data_dir, seed=SEED).collect()
+    preds = training.holdout_predictions(spark, data_dir, seed=SEED)
+    assert sum(r.rows for r in bands) == preds.count()
+    assert sum(r.clicks for r in bands) == preds.where("label = 1.0").count()
+    assert all(0 <= r.band <= 9 and 0.0 <= r.mean_probability <= 1.0 for r in bands)
