@@ -101,3 +101,16 @@ def test_watermarked_counts_cover_plausible_lines(spark, data_dir):
     got = S.streaming_hourly_counts_watermark(spark, data_dir)
     assert got.where(F.col("rows") <= 0).count() == 0
     assert got.agg(F.sum("rows")).first()[0] > 0
+
+
+def test_hourly_counts_equal_batch(spark, data_dir):
+    streamed = S.streaming_hourly_counts(spark, data_dir)
+    batch = S.hourly_counts_stream(read_table(spark, data_dir, "train_json_lines"))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_streamed_scores_equal_batch(spark, data_dir):
+    streamed = S.streaming_score_impressions(spark, data_dir)
+    batch = S.score_impressions_stream(read_table(spark, data_dir, "score_impressions"), read_table(spark, data_dir, "scoring_weights"))
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
