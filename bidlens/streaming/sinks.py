@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from bidlens.session import scratch_path
@@ -83,7 +84,9 @@ def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str], schema:
     """The newest row of every key in an upsert log (an empty table if nothing was written)."""
     try:
         log = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     if not keys:
         newest = log.orderBy(F.col(BATCH_COLUMN).desc()).limit(1)
