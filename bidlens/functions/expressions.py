@@ -89,11 +89,12 @@ def normalize_interests(text: Column | str) -> Column:
     text = _col(text)
     pieces = F.split(text, "[,-]", -1)
     codes = F.array_distinct(F.filter(pieces, lambda p: p.startswith(INTEREST_PREFIX)))
+    # Every kept code starts with IAB, so an empty join means no code was kept.
+    joined = F.array_join(codes, ",")
     return (
         F.when(text.isNull(), F.lit(NO_INTEREST))
         .when(text == "", F.lit(EMPTY_INTERESTS))
-        .when(F.size(codes) == 0, F.lit(NO_INTEREST))
-        .otherwise(F.array_join(codes, ","))
+        .otherwise(F.coalesce(F.nullif(joined, F.lit("")), F.lit(NO_INTEREST)))
     )
 
 
