@@ -78,3 +78,14 @@ def test_holdout_calibration_covers_holdout(spark, data_dir):
     assert sum(r.rows for r in bands) == preds.count()
     assert sum(r.clicks for r in bands) == preds.where("label = 1.0").count()
     assert all(0 <= r.band <= 9 and 0.0 <= r.mean_probability <= 1.0 for r in bands)
+
+
+def test_command_line_export(spark, data_dir, scratch_dir):
+    from bidlens.__main__ import main
+
+    src = os.path.join(scratch_dir, "extract.csv")
+    read_table(spark, data_dir, "export_rows").write.option("header", True).csv(src)
+    out = os.path.join(scratch_dir, "indexed-joint")
+    main(["export-indexed", src, out, "--joint"])
+    written = spark.read.option("header", True).csv(out)
+    assert written.count() == export.export_indexed_joint(spark, data_dir).count()
