@@ -89,3 +89,14 @@ def test_command_line_export(spark, data_dir, scratch_dir):
     main(["export-indexed", src, out, "--joint"])
     written = spark.read.option("header", True).csv(out)
     assert written.count() == export.export_indexed_joint(spark, data_dir).count()
+
+
+def test_min_count_one_equals_full_dictionary(spark, data_dir):
+    full = training.fit_category_index(spark, data_dir)
+    bounded = training.fit_index_min_count(spark, data_dir, min_count=1)
+    assert full.exceptAll(bounded).count() == 0 and bounded.exceptAll(full).count() == 0
+    rare = training.fit_index_min_count(spark, data_dir, min_count=5)
+    assert rare.where("rows < 5").count() == 0
+    for col in {r.column_name for r in rare.select("column_name").distinct().collect()}:
+        idx = sorted(r["index"] for r in rare.where(f"column_name = '{col}'").collect())
+        assert idx == [float(i) for i in range(len(idx))]
