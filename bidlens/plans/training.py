@@ -110,6 +110,22 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def scoring_publisher_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher of the cleaned unlabelled impressions: rows, share of all rows, and whether training saw it.
+
+    Rows of publishers never seen in training are dropped by indexing, so
+    this sizes what the model cannot score, publisher by publisher.
+    """
+    scoring = prepare.scoring_table(spark, data_dir)
+    total = scoring.agg(F.count(F.lit(1)).cast("double").alias("n")).select("n").scalar()
+    counts = scoring.groupBy("publisher").agg(F.count(F.lit(1)).alias("rows"))
+    known = prepare.training_table(spark, data_dir).select(F.col("publisher").alias("_known")).distinct()
+    marked = counts.join(known, counts["publisher"] == known["_known"], "left")
+    return marked.select(
+        "publisher", "rows", (F.col("rows") / total).alias("share"), F.col("_known").isNotNull().alias("seen")
+    )
+
+
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot slot of every training row and category column."""
     table, dictionary, layout = _training_dictionary(spark, data_dir)
