@@ -9,12 +9,16 @@ folder is created, which is only suitable for tests and single-machine runs.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_ARCHIVE = "bidlens_package.zip"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -47,3 +51,16 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to the executors once per session, so that their Python workers can import it."""
+    context = spark.sparkContext
+    package = Path(__file__).resolve().parent
+    if any(str(name).endswith(_ARCHIVE) for name in context._python_includes):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="bidlens-package-"), _ARCHIVE)
+    with zipfile.ZipFile(archive, "w") as out:
+        for file in package.rglob("*.py"):
+            out.write(file, file.relative_to(package.parent))
+    context.addPyFile(archive)
