@@ -66,8 +66,11 @@ def quality_ledger(docs: DataFrame, id: str = "doc_id", text: str = "text", carr
         F.filter(F.split("text", "\n"), lambda line: F.length(F.translate(line, " \t\n\x0b\x0c\r", "")) > 0).alias("lines"),
         _sorted_windows(F.col("words")).alias("windows"),
     )
-    same = lambda i: F.get(F.col("windows"), i)["h"]
-    repeated = F.filter("windows", lambda w, k: (w["h"] == same(k + 1)) | (w["h"] == same(k - 1)))
+    # neighbours in sorted order with equal hashes are repeats; their positions go back into text order
+    beside = lambda name: F.slice(name, F.lit(2), F.greatest(F.size(name), F.lit(1)))
+    pairs = F.zip_with("windows", beside("windows"), lambda a, b: F.when(a["h"] == b["h"], F.struct(a["i"].alias("a"), b["i"].alias("b"))))
+    windows = windows.withColumn("repeats", F.filter(pairs, lambda p: p.isNotNull()))
+    at = F.sort_array(F.array_union(F.col("repeats")["a"], F.col("repeats")["b"]))
     measured = windows.select(
         *rest,
         "id",
@@ -76,15 +79,14 @@ def quality_ledger(docs: DataFrame, id: str = "doc_id", text: str = "text", carr
         "n_symbols",
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(F.sort_array(F.transform(repeated, lambda w: w["i"])), F.array().cast("array<int>")).alias("at"),
+        F.coalesce(at, F.array().cast("array<int>")).alias("at"),
     )
     # a window covers three words less those that the next repeated window covers too
-    covered = F.aggregate(
-        F.transform("at", lambda i, k: F.least(F.lit(3), F.coalesce(F.get(F.col("at"), k + 1) - i, F.lit(3)))),
-        F.lit(0).cast("long"),
-        lambda total, part: total + part,
-    )
-    measured = measured.withColumn("n_repeat_words", covered).drop("at")
+    steps = F.zip_with("at", beside("at"), lambda a, b: F.least(F.lit(3), F.coalesce(b - a, F.lit(3))))
+    covered = F.aggregate(steps, F.lit(0).cast("long"), lambda total, part: total + part)
+    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
+    # a filter above explode() can't move below it, where it would measure each text again for every use of a measure
+    measured = measured.withColumn("n_repeat_words", covered).select(*rest, "id", F.explode(F.array(F.struct(*names))).alias("m")).select(*rest, "id", "m.*")
     bits = sum((F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())), F.lit(0))
     return measured.withColumn("failed_bits", bits.cast("long")).withColumnRenamed("id", id)
 
@@ -96,9 +98,7 @@ def apply_policy(ledger: DataFrame, version: str) -> DataFrame:
 
 def passing_documents(docs: DataFrame, version: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that a policy version keeps, unchanged."""
-    judged = apply_policy(quality_ledger(docs, id, text, carry="document"), version)
-    # rand() keeps Spark from moving the filter below the measurements, where it would evaluate them once more
-    return judged.select("document", (F.col("kept") & (F.rand() >= 0)).alias("kept")).where("kept").select("document.*")
+    return apply_policy(quality_ledger(docs, id, text, carry="document"), version).where("kept").select("document.*")
 
 
 def rule_ablation(ledger: DataFrame, version: str) -> DataFrame:
