@@ -54,7 +54,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((tuple(name for _, name, _ in open_tags if name), text, linked))
+            blocks.append((("page", *(name for _, name, _ in open_tags if name)), text, linked))
         parts, linked = [], 0
 
     for match in _TOKEN.finditer(page):
