@@ -18,7 +18,7 @@ from bidlens.operators.metrics import evaluation
 from bidlens.plans.prepare import model_ready
 from bidlens.plans.training import predict, split_and_fit
 from bidlens.schema import EXPORT_COLUMNS
-from bidlens.sources.files import load_table, read_csv, write_csv
+from bidlens.sources.files import load_table, read_csv, require_new_folder, write_csv
 
 
 @dataclass
@@ -41,14 +41,18 @@ def train_and_predict_tables(train: DataFrame, score: DataFrame, seed: int | Non
 
 
 def run_train_and_predict(
-    spark: SparkSession, train_path: str, score_path: str, out_dir: str, seed: int | None = None
+    spark: SparkSession, train_path: str, score_path: str, out_dir: str, seed: int | None = None, quarantine_dir: str | None = None
 ) -> TrainAndPredictResult:
-    """Train on ``train_path``, print and return holdout metrics, write predictions for ``score_path`` to ``out_dir``."""
-    result = train_and_predict_tables(load_table(spark, train_path), load_table(spark, score_path), seed)
+    """Train on ``train_path``, print and return holdout metrics, write predictions for ``score_path`` to ``out_dir``.
+
+    Training lines that are not one JSON object go to ``quarantine_dir``, if
+    given.  Fails before training if ``out_dir`` exists.
+    """
+    require_new_folder(spark, out_dir)
+    result = train_and_predict_tables(load_table(spark, train_path, quarantine_path=quarantine_dir), load_table(spark, score_path), seed)
     row = result.metrics.first()
-    print(f"TP = {row.tp}, TN = {row.tn}, FN = {row.fn}, FP = {row.fp}")
-    print(f"recall = {row.recall}")
-    print(f"precision = {row.precision}")
+    print(f"holdout: precision {row.precision}, recall {row.recall}")
+    print(f"clicks predicted {row.tp}, missed {row.fn}; other impressions predicted {row.tn}, taken for clicks {row.fp}")
     write_csv(result.predictions, out_dir)
     return result
 

@@ -19,6 +19,7 @@ from bidlens.operators.ranking import number_within_groups
 
 # Dictionaries with at most this many values are broadcast to every task.
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 << 20
 
 
 def category_entries(df: DataFrame, cols: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
@@ -103,6 +104,12 @@ def _hot_threshold(lookup: DataFrame) -> int:
     return max(int((per_column or 0) // max(partitions, 1)), 1)
 
 
+def _small_columns(lookup: DataFrame, broadcast_rows: int) -> set[str]:
+    """Columns whose entries may be broadcast, by number and by the bytes of their keys."""
+    sizes = lookup.groupBy("_col").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("_key") + 32).alias("bytes")).collect()
+    return {r["_col"] for r in sizes if r["n"] <= broadcast_rows and r["bytes"] <= BROADCAST_BYTES}
+
+
 def _join_split_hot(out: DataFrame, lookup: DataFrame, c: str, how: str, hot_rows: int) -> DataFrame:
     """Join one column to a large lookup, sending hot keys through a broadcast.
 
@@ -121,7 +128,8 @@ def _join_split_hot(out: DataFrame, lookup: DataFrame, c: str, how: str, hot_row
     )
     key = entry_key(c, F.col(c))
     with_hot = out.join(F.broadcast(hot), key == F.col("_hk"), "left")
-    scattered = F.concat(F.lit(KEY_SEPARATOR * 2), (F.rand(17) * partitions).cast("int").cast("string"))
+    # by the row's own values, so that a task that runs again sends each row to the same place
+    scattered = F.concat(F.lit(KEY_SEPARATOR * 2), F.pmod(F.xxhash64(*out.columns), F.lit(partitions)).cast("string"))
     with_hot = with_hot.withColumn("_sk", F.when(F.col("_hk").isNotNull(), scattered).otherwise(key))
     both = with_hot.join(cold, F.col("_sk") == F.col("_ck"), "left")
     found = F.col("_hk").isNotNull() | F.col("_ck").isNotNull()
@@ -144,22 +152,24 @@ def join_entries(
 
     ``outputs[c]`` maps a lookup value column to the name it takes for column
     ``c``.  The lookup is broadcast when its row count is within
-    ``broadcast_rows``.  Otherwise each join shuffles: a lookup that knows
-    its entries' row counts sends hot keys through a small broadcast and
-    scatters their rows; one that does not relies on adaptive skew-join
-    splitting.
+    ``broadcast_rows``.  Otherwise a lookup that knows its entries' row counts
+    decides per column: small columns are still broadcast, and a large one is
+    shuffled against its own entries, with hot keys sent through a small
+    broadcast.  A lookup without counts relies on adaptive skew-join splitting.
     """
     values = _value_columns(lookup)
     broadcast = total_rows <= broadcast_rows
     split_hot = not broadcast and "_rows" in lookup.columns
     hot_rows = _hot_threshold(lookup) if split_hot else 0
     side = F.broadcast(lookup) if broadcast else lookup
+    small = _small_columns(lookup, broadcast_rows) if split_hot else set()
     out = df
     for c in cols:
-        if split_hot:
-            out = _join_split_hot(out, lookup, c, how, hot_rows)
+        if split_hot and c not in small:
+            out = _join_split_hot(out, lookup.where(F.col("_col") == c), c, how, hot_rows)
         else:
-            out = out.join(side, entry_key(c, F.col(c)) == F.col("_key"), how)
+            own = F.broadcast(lookup.where(F.col("_col") == c)) if c in small else side
+            out = out.join(own, entry_key(c, F.col(c)) == F.col("_key"), how)
             if how != "left_semi":
                 out = out.drop("_key", "_col", "_rows")
         if how != "left_semi":

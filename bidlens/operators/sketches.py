@@ -31,7 +31,7 @@ def quantiles_by(
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
     summary = df.groupBy(key).agg(F.percentile_approx(F.when(valid_double(v), v), qs, accuracy).alias("_q"))
     exploded = summary.select(key, "_q", F.posexplode(qs).alias("_i", "quantile"))
-    return exploded.select(key, "quantile", F.element_at("_q", F.col("_i") + 1).alias(value))
+    return exploded.select(key, "quantile", F.element_at("_q", F.col("_i") + 1).alias("value"))
 
 
 def distinct_by(df: DataFrame, key: str, value: str, rsd: float = DISTINCT_RSD, out: str = "distinct") -> DataFrame:

@@ -50,24 +50,33 @@ def read_scoring_csv(spark: SparkSession, path: str) -> DataFrame:
     return cast_scoring_text(read_csv(spark, path, header=True))
 
 
-def load_table(spark: SparkSession, path: str, format: str | None = None) -> DataFrame:
+def load_table(spark: SparkSession, path: str, format: str | None = None, quarantine_path: str | None = None) -> DataFrame:
     """Load impressions, choosing the reader from the text after the path's last dot.
 
     ``json`` reads JSON lines against the declared schema; ``csv`` reads text
     with a header and casts it to the declared types.  ``format`` overrides the
-    extension (and is needed for folders).  Any other extension is rejected.
+    extension; it is needed for folders and for typed ``parquet`` tables.  Any
+    other extension is rejected.  Lines of a JSON file that are not one object
+    go to ``quarantine_path``, if given.
     """
     fmt = format if format is not None else (path.rsplit(".", 1)[-1] if "." in path.rsplit("/", 1)[-1] else "")
     fmt = fmt.lower()
     if fmt == "json":
-        return read_json_lines(spark, path)
+        return read_json_lines(spark, path, quarantine_path=quarantine_path)
     if fmt == "csv":
         return read_scoring_csv(spark, path)
-    if fmt == "parquet":
+    if fmt == "parquet" and format is not None:
         return spark.read.parquet(path)
     raise ValueError(f"cannot load {path!r}: expected a .json or .csv path, or format= one of json, csv, parquet")
 
 
+def require_new_folder(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError if ``path`` exists in its file system."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+        raise FileExistsError(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header into a new folder; fails if the folder exists.
 

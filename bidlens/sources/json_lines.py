@@ -24,24 +24,26 @@ from pyspark.sql import types as T
 from bidlens.functions.expressions import DECIMAL_TEXT_PATTERN, INTEGER_TEXT_PATTERN
 from bidlens.schema import IMPRESSION_SCHEMA
 
-JSON_WHITESPACE = " \t\r\n"
 _NUMBER_TYPES = ("BIGINT", "DOUBLE")
 _INTEGER_ARRAY_TYPES = ("ARRAY<BIGINT>", "ARRAY<VOID>")
 
 
 def _variant(line: Column) -> Column:
-    return F.try_parse_json(line)
+    """The line between brackets, followed by a marker: the parser ignores text after a value, but not inside an array."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"end"]')))
 
 
-def _object_check(v: Column, line: Column) -> Column:
-    trimmed = F.rtrim(line, F.lit(JSON_WHITESPACE))
-    return F.coalesce(v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & trimmed.endswith("}"), F.lit(False))
+def _object_check(v: Column) -> Column:
+    """True if the marker comes second and last, after one object."""
+    first = F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT")
+    marker = F.try_variant_get(v, "$[1]", "string") == "end"
+    return F.coalesce(first & marker & F.try_variant_get(v, "$[2]", "variant").isNull(), F.lit(False))
 
 
 def is_json_object(line: Column | str) -> Column:
     """True when the text, white space trimmed, is one JSON object (an empty object too)."""
     line = F.col(line) if isinstance(line, str) else line
-    return _object_check(_variant(line), line)
+    return _object_check(_variant(line))
 
 
 def _typed_field(value: Column, name: str, data_type: T.DataType) -> Column:
@@ -76,10 +78,10 @@ def parse_impression_lines(
     text: 'true', 'false' or the string received).  Lines received twice give
     two rows.  Each line is parsed once and each field looked up once.
     """
-    parsed = df.select(*keep, F.col(line_col).alias("_line"), _variant(F.col(line_col)).alias("_json"))
-    objects = parsed.where(_object_check(F.col("_json"), F.col("_line")))
+    parsed = df.select(*keep, _variant(F.col(line_col)).alias("_json"))
+    objects = parsed.where(_object_check(F.col("_json")))
     fields = objects.select(
-        *keep, *[F.try_variant_get(F.col("_json"), f"$['{f.name}']", "variant").alias(f"_f{i}") for i, f in enumerate(schema.fields)]
+        *keep, *[F.try_variant_get(F.col("_json"), f"$[0]['{f.name}']", "variant").alias(f"_f{i}") for i, f in enumerate(schema.fields)]
     )
     return fields.select(*keep, *[_typed_field(F.col(f"_f{i}"), f.name, f.dataType) for i, f in enumerate(schema.fields)])
 
