@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words whose ids a worker remembers.
 REMEMBERED = 400_000
+#: Above every rank: no merge.
+_NEVER = 1 << 60
 _UNSAFE = re.compile(r"^ |\s ")
 
 
@@ -38,31 +40,64 @@ class PrefixEncoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        self.known: dict[bytes, int] = {}  # last tokens of short prefixes, which many words share
         self.follows = lru_cache(1 << 20)(self._follows)
-        self.whole = lru_cache(1 << 18)(lambda rank: self._merge(self.tokens[rank]) == [rank])
+        self.whole = lru_cache(1 << 18)(lambda rank: len(self._merge(self.tokens[rank])) == 1)
+        self.ends = lru_cache(1 << 18)(lambda rank: self._chain(rank, -1))
+        self.starts = lru_cache(1 << 18)(lambda rank: self._chain(rank, 0))
 
-    def _merge(self, piece: bytes) -> list[int]:
-        """The encoding of a short piece by merging its lowest-ranked neighbours first."""
+    def _merge(self, piece: bytes, least: int = 1) -> list[bytes]:
+        """Merge a short piece's lowest-ranked neighbours first, down to ``least`` parts at most."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
+        while len(parts) > least:
+            rank, i = min((self.ranks.get(a + b, _NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == _NEVER:
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
+        return parts
+
+    def _chain(self, rank: int, side: int) -> list[tuple[int, bytes]]:
+        """The parts that stand at one end of a token while it is merged, from its last byte there to all of it."""
+        token = self.tokens[rank]
+        chain = [(rank, token)]
+        while len(token) > 1:
+            token = self._merge(token, 2)[side]
+            chain.append((self.ranks[token], token))
+        return chain[::-1]
 
     def _follows(self, left: int, right: int) -> bool:
-        return self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
+        """Whether two tokens stay apart: no merge across their border comes before the merges on either side of it."""
+        ends, starts, i, j = self.ends(left), self.starts(right), 0, 0
+        while True:
+            across = self.ranks.get(ends[i][1] + starts[j][1], _NEVER)
+            grow_left = ends[i + 1][0] if i + 1 < len(ends) else _NEVER
+            grow_right = starts[j + 1][0] if j + 1 < len(starts) else _NEVER
+            if across < grow_left and across <= grow_right:
+                return False
+            if grow_left == grow_right == _NEVER:
+                return True
+            if grow_left <= grow_right:
+                i += 1
+            else:
+                j += 1
 
     def extend(self, piece: bytes, last: list[int]) -> list[int]:
         """Fill in the last token of each prefix beyond those in ``last`` (one entry per byte)."""
-        ranks = self.ranks
+        ranks, known = self.ranks, self.known
+        if len(known) > REMEMBERED:
+            known.clear()
         for end in range(len(last) + 1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = ranks.get(piece[start:end])
-                if token is not None and self.whole(token) and (start == 0 or self.follows(last[start - 1], token)):
-                    last.append(token)
-                    break
+            prefix = piece[:end]
+            found = known.get(prefix) if end <= 32 else None
+            if found is None:
+                for start in range(max(0, end - self.longest), end):
+                    token = ranks.get(prefix[start:])
+                    if token is not None and self.whole(token) and (start == 0 or self.follows(last[start - 1], token)):
+                        found = token
+                        break
+                if end <= 32:
+                    known[prefix] = found
+            last.append(found)
         return last
 
     def edit(self, old: bytes, last: list[int], new: bytes) -> list[int]:
