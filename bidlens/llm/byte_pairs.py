@@ -12,6 +12,7 @@ import base64
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words whose ids a worker remembers.
 REMEMBERED = 400_000
+#: Bytes up to which a prefix's last tokens are remembered for later words.
+SHARED_PREFIX = 24
 #: Above every rank: no merge.
 _NEVER = 1 << 60
 _UNSAFE = re.compile(r"^ |\s ")
@@ -39,8 +42,10 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
-        self.known: dict[bytes, int] = {}  # last tokens of short prefixes, which many words share
+        self.reach: dict[bytes, int] = {}  # length of the longest token with these last three bytes
+        for token in ranks:
+            self.reach[token[-3:]] = max(self.reach.get(token[-3:], 3), len(token))
+        self.known: dict[bytes, tuple[int, ...]] = {}  # last tokens along short prefixes, which many words share
         self.follows = lru_cache(1 << 20)(self._follows)
         self.whole = lru_cache(1 << 18)(lambda rank: len(self._merge(self.tokens[rank])) == 1)
         self.ends = lru_cache(1 << 18)(lambda rank: self._chain(rank, -1))
@@ -83,21 +88,22 @@ class PrefixEncoder:
 
     def extend(self, piece: bytes, last: list[int]) -> list[int]:
         """Fill in the last token of each prefix beyond those in ``last`` (one entry per byte)."""
-        ranks, known = self.ranks, self.known
+        get, known = self.ranks.get, self.known
         if len(known) > REMEMBERED:
             known.clear()
+        for end in range(min(len(piece), SHARED_PREFIX), len(last), -1):  # the longest prefix that an earlier piece had
+            if (found := known.get(piece[:end])) is not None:
+                last = [*found]
+                break
         for end in range(len(last) + 1, len(piece) + 1):
             prefix = piece[:end]
-            found = known.get(prefix) if end <= 32 else None
-            if found is None:
-                for start in range(max(0, end - self.longest), end):
-                    token = ranks.get(prefix[start:])
-                    if token is not None and self.whole(token) and (start == 0 or self.follows(last[start - 1], token)):
-                        found = token
-                        break
-                if end <= 32:
-                    known[prefix] = found
-            last.append(found)
+            for start in range(max(0, end - self.reach.get(prefix[-3:], 3)), end):
+                token = get(prefix[start:])
+                if token is not None and self.whole(token) and (start == 0 or self.follows(last[start - 1], token)):
+                    last.append(token)
+                    break
+            if end <= SHARED_PREFIX:
+                known[prefix] = tuple(last)
         return last
 
     def edit(self, old: bytes, last: list[int], new: bytes) -> list[int]:
@@ -151,7 +157,7 @@ class TextEncoder(WordMemory):
 
     def direct(self, text: str) -> bytes:
         ids = [i for piece in self.pieces.findall(text) for i in self.encoder.encode(piece.encode())]
-        return np.array(ids, dtype="<u4").tobytes()
+        return pack(f"<{len(ids)}I", *ids)
 
 
 class TokenBytes:
