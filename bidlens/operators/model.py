@@ -33,15 +33,25 @@ from bidlens.schema import CATEGORY_COLUMNS, WEIGHT_COLUMN
 FEATURES = "selectedFeatures"
 
 
-def selected_vector(selected: list[tuple[int, str, str | None]], bidfloor: str = "bidfloor") -> Column:
-    """Dense vector of the selected slots: bidfloor for slot 0, else 1.0 when the row holds the slot's value."""
+def selected_values(selected: list[tuple[int, str, str | None]], bidfloor: str = "bidfloor") -> Column:
+    """Array over the selected slots: bidfloor for slot 0, else 1.0 when the row holds the slot's value."""
     values = []
     for slot, feature, category in selected:
         if slot == 0:
             values.append(F.col(bidfloor).cast("double"))
         else:
             values.append(F.when(F.col(feature) == F.lit(category), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return array_to_vector(F.array(*values))
+    return F.array(*values)
+
+
+def equal_rows_summed(df: DataFrame, features: Column, label: str, weight: str) -> DataFrame:
+    """``label, weight, FEATURES``: rows with equal features and label as one row with their total weight.
+
+    A weighted fit has the same likelihood on both, and each of its steps
+    passes over far fewer rows.
+    """
+    grouped = df.groupBy(F.col(label).cast("double").alias(label), features.alias("_values")).agg(F.sum(F.col(weight).cast("double")).alias(weight))
+    return grouped.select(label, weight, array_to_vector(F.col("_values")).alias(FEATURES))
 
 
 @dataclass
@@ -57,7 +67,7 @@ class ClickModel:
 
     def feature_vector(self) -> Column:
         """Dense vector of the selected slots in ascending slot order."""
-        return selected_vector(self.selected, self.bidfloor)
+        return array_to_vector(selected_values(self.selected, self.bidfloor))
 
     def keep_seen(self, df: DataFrame) -> DataFrame:
         """Rows whose category values all occur in the training dictionaries."""
@@ -78,6 +88,17 @@ class ClickModel:
         rows.append((None, "intercept", None, float(self.classifier.intercept)))
         return spark.createDataFrame(rows, "slot int, feature string, category string, coefficient double")
 
+    def stored_weights(self, spark: SparkSession) -> DataFrame:
+        """``feature, category, weight``: the model as a coefficient table for :func:`score_with_weights`.
+
+        Always has a row for the intercept and one for the floor price, whose
+        weight is 0.0 if its slot was not selected.
+        """
+        weights = {("intercept", None): float(self.classifier.intercept), ("bidfloor", None): 0.0}
+        for (slot, feature, category), w in zip(self.selected, self.classifier.coefficients.toArray().tolist()):
+            weights["bidfloor" if slot == 0 else feature, category if slot else None] = w
+        return spark.createDataFrame([(*key, w) for key, w in weights.items()], "feature string, category string, weight double")
+
 
 def fit_dictionary(train: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS, label: str = "label") -> DataFrame:
     """Training dictionaries with per-value ``rows`` and ``positives`` (read from the checkpoint folder)."""
@@ -146,8 +167,7 @@ def fit_click_model(
         tol=tol,
         family="binomial",
     )
-    features = selected_vector(selected).alias(FEATURES)
-    classifier = lr.fit(train.select(F.col(label).cast("double"), F.col(weight), features))
+    classifier = lr.fit(equal_rows_summed(train, selected_values(selected), label, weight))
     return ClickModel(dictionary, layout, selected, classifier, broadcast_rows=broadcast_rows)
 
 
@@ -172,13 +192,9 @@ def fit_weighted_logistic(
     """
     terms = terms or small_model_terms()
     names = list(terms)
-    data = df.select(
-        F.col(label).cast("double").alias("label"),
-        F.col(weight).cast("double").alias("weight"),
-        array_to_vector(F.array(*[terms[t].cast("double") for t in names])).alias("features"),
-    )
+    data = equal_rows_summed(df, F.array(*[terms[t].cast("double") for t in names]), label, weight)
     glm = GeneralizedLinearRegression(
-        family="binomial", link="logit", weightCol="weight", regParam=0.0, maxIter=100, tol=1e-10, fitIntercept=True
+        family="binomial", link="logit", featuresCol=FEATURES, labelCol=label, weightCol=weight, regParam=0.0, maxIter=100, tol=1e-10, fitIntercept=True
     ).fit(data)
     rows = [("intercept", float(glm.intercept))] + [(t, float(w)) for t, w in zip(names, glm.coefficients.toArray())]
     return df.sparkSession.createDataFrame(rows, "term string, coefficient double")

@@ -196,6 +196,11 @@ def fit_click_model(spark: SparkSession, data_dir: str, seed: int | None = None)
     return fit_on(spark, data_dir, seed).model.coefficients(spark)
 
 
+def export_model_weights(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
+    """The fitted click model written as a coefficient table that stored-coefficient scoring reads."""
+    return materialize(fit_on(spark, data_dir, seed).model.stored_weights(spark), "weights")
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str, seed: int | None = None) -> DataFrame:
     """Holdout rows of the fitted click model with label, click probability and prediction."""
     run = fit_on(spark, data_dir, seed)

@@ -9,7 +9,7 @@ again with the same ``StreamPaths`` continues from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,15 +153,25 @@ def streaming_hourly_counts(spark: SparkSession, data_dir: str, paths: StreamPat
     return read_upsert_log(spark, paths.output, ["window_start", "exchange"], HOURLY_SCHEMA)
 
 
+def _plausible_time() -> Column:
+    return F.col("timestamp") <= epoch_seconds_ntz("received_at") + FUTURE_TOLERANCE_SECONDS
+
+
+def implausible_times_stream(lines: DataFrame) -> DataFrame:
+    """``line_id, received_at, timestamp`` of lines whose event time is later than their arrival, beyond the tolerance."""
+    return _parsed_lines(lines).where(~_plausible_time()).select("line_id", "received_at", "timestamp")
+
+
 def hourly_counts_watermark_stream(lines: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Hourly counts per exchange that close each hour once the watermark passes it.
 
     Event times later than their own arrival (beyond a small tolerance) are
     unit or clock errors, such as milliseconds sent as seconds; they would move
-    the watermark to the far future, so they are left out.
+    the watermark to the far future, so they are not counted here;
+    :func:`implausible_times_stream` has them.
     """
     parsed = _parsed_lines(lines).where(F.col("timestamp").isNotNull())
-    plausible = parsed.where(F.col("timestamp") <= epoch_seconds_ntz("received_at") + FUTURE_TOLERANCE_SECONDS)
+    plausible = parsed.where(_plausible_time())
     timed = plausible.withColumn("event_time", F.timestamp_seconds("timestamp"))
     counts = (
         timed.withWatermark("event_time", delay)
@@ -174,13 +184,23 @@ def hourly_counts_watermark_stream(lines: DataFrame, delay: str = WATERMARK_DELA
 
 
 def streaming_hourly_counts_watermark(spark: SparkSession, data_dir: str, paths: StreamPaths | None = None) -> DataFrame:
-    """Hourly impressions and clicks per exchange, closed after a two-hour watermark."""
+    """Hourly impressions and clicks per exchange, closed after a two-hour watermark.
+
+    Hours that are still open when the input ends are absent.  Lines with an
+    implausible event time go to a side table, see :func:`read_implausible_times`.
+    """
     paths = paths or StreamPaths.fresh(spark, "hourly-watermark")
     source = stream_table(spark, _path(data_dir, prepare.JSON_LINES), JSON_LINES_SCHEMA)
+    _finish(append_files(implausible_times_stream(source), paths.beside("implausible")))
     _finish(append_files(hourly_counts_watermark_stream(source), paths))
     return spark.read.parquet(paths.output)
 
 
+def read_implausible_times(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Lines that the watermarked count set aside for their event time."""
+    return spark.read.parquet(paths.beside("implausible").output)
+
+
 # Scoring ----------------------------------------------------------------------
 
 

@@ -44,6 +44,10 @@ class StreamPaths:
         base = scratch_path(spark, f"stream-{name}")
         return StreamPaths(f"{base}/output", f"{base}/checkpoint")
 
+    def beside(self, name: str) -> StreamPaths:
+        """Folders next to these, for a side table of the same job."""
+        return StreamPaths(f"{self.output}-{name}", f"{self.checkpoint}-{name}")
+
 
 def _start(writer, available_now: bool, name: str | None) -> StreamingQuery:
     if available_now:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlens import jobs
+from bidlens.operators.scoring import score_with_weights
 from bidlens.plans import export, prepare, training
 from bidlens.sources.files import read_table
 
@@ -56,6 +57,35 @@ def test_train_and_predict_writes_csv(spark, data_dir, scratch_dir):
         jobs.run_train_and_predict(spark, train_path, score_path, out, seed=SEED)
 
 
+def test_stored_weights_score_like_the_fitted_model(spark, data_dir, scratch_dir):
+    run = training.fit_on(spark, data_dir, SEED)
+    weights = run.model.stored_weights(spark)
+    keys = [(r.feature, r.category) for r in weights.collect()]
+    assert len(keys) == len(set(keys)) <= 52 and {("intercept", None), ("bidfloor", None)} <= set(keys)
+    fitted = run.model.transform(run.holdout).groupBy("impid").agg(F.sum("probability").alias("a"))
+    seen = run.model.keep_seen(run.holdout)
+    stored = score_with_weights(seen, weights).groupBy("impid").agg(F.sum("probability").alias("b"))
+    both = fitted.join(stored, "impid", "full")
+    assert both.count() > 0 and both.where("a is null or b is null or abs(a - b) > 1e-9").count() == 0
+
+
+def test_scoring_job_and_cleaned_export_write_csv(spark, data_dir, scratch_dir):
+    score_path, lines = os.path.join(scratch_dir, "score.csv"), os.path.join(scratch_dir, "train.json")
+    read_table(spark, data_dir, "score_impressions").write.option("header", True).csv(score_path)
+    read_table(spark, data_dir, "train_json_lines").select("line").write.text(lines)
+    weights = f"{data_dir}/scoring_weights.parquet"
+    for name, job in {
+        "scored": lambda out: jobs.run_score_with_weights(spark, score_path, weights, out),
+        "cleaned": lambda out: jobs.run_clean_then_export_indexed(spark, lines, out),
+    }.items():
+        out = os.path.join(scratch_dir, name)
+        result = job(out)
+        written = spark.read.option("header", True).csv(out)
+        assert written.columns == result.columns and written.count() == result.count() > 0
+        with pytest.raises(FileExistsError):
+            job(out)
+
+
 def test_export_job_matches_plan(spark, data_dir, scratch_dir):
     src = os.path.join(scratch_dir, "extract.csv")
     read_table(spark, data_dir, "export_rows").write.option("header", True).csv(src)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import timezone
 
 from pyspark.sql import functions as F
 
 from bidlens.operators.cleaning import clean_impressions
+from bidlens.plans import prepare
 from bidlens.schema import IMPRESSION_SCHEMA
 from bidlens.sources.files import read_table
 from bidlens.streaming import jobs as S
@@ -97,10 +99,17 @@ def test_streaming_confusion_counts_sum(spark, data_dir):
     assert row.tp + row.tn + row.fn + row.fp == total
 
 
-def test_watermarked_counts_cover_plausible_lines(spark, data_dir):
-    got = S.streaming_hourly_counts_watermark(spark, data_dir)
-    assert got.where(F.col("rows") <= 0).count() == 0
-    assert got.agg(F.sum("rows")).first()[0] > 0
+def test_watermarked_counts_account_for_every_line(spark, data_dir, scratch_dir):
+    paths = S.StreamPaths(f"{scratch_dir}/hours", f"{scratch_dir}/state")
+    counted = S.streaming_hourly_counts_watermark(spark, data_dir, paths).agg(F.sum("rows")).first()[0]
+    arrivals = read_table(spark, data_dir, "train_json_lines").select("line_id", "received_at")
+    parsed = prepare.parsed_json_training(spark, data_dir).where("timestamp is not null").join(arrivals, "line_id")
+    lines = [(r.line_id, r.timestamp, r.received_at.replace(tzinfo=timezone.utc).timestamp()) for r in parsed.select("line_id", "timestamp", "received_at").collect()]
+    aside = {i for i, at, received in lines if at > received + 300}
+    assert aside and {r.line_id for r in S.read_implausible_times(spark, paths).collect()} == aside
+    newest = max(at for i, at, _ in lines if i not in aside)
+    still_open = sum(i not in aside and at - at % 3600 + 3600 > newest - 7200 for i, at, _ in lines)
+    assert counted + len(aside) + still_open == len(lines)
 
 
 def test_hourly_counts_equal_batch(spark, data_dir):
