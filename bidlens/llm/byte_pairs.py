@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words whose ids a worker remembers.
 REMEMBERED = 400_000
+#: Longer words are encoded anew each time.
+REMEMBERED_LENGTH = 64
 #: Bytes up to which a prefix's last tokens are remembered for later words.
 SHARED_PREFIX = 24
 #: Above every rank: no merge.
@@ -127,9 +129,12 @@ class WordMemory(dict):
     def direct(self, text: str) -> bytes:
         raise NotImplementedError
 
+    def learn(self, words: list[str]) -> None:
+        """Remember new words ahead of their use, where encoding them together is cheaper."""
+
     def __missing__(self, word: str) -> bytes:
         ids = self.direct(f" {word}")
-        if len(word) < 64:
+        if len(word) < REMEMBERED_LENGTH:
             self[word] = ids
         return ids
 
@@ -145,6 +150,8 @@ class WordMemory(dict):
         if len(self) > REMEMBERED:
             self.clear()
         head, *words = text.split(" ")
+        # the last word may end in white space, which must not meet another word's space
+        self.learn([word for word in dict.fromkeys(words[:-1]) if word not in self and len(word) < REMEMBERED_LENGTH])
         return self.direct(head) + b"".join(map(self.__getitem__, words))
 
 

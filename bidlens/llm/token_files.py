@@ -28,6 +28,10 @@ from bidlens.llm.byte_pairs import WordMemory
 SEGMENT_TOKENS = 1 << 20
 #: Bits of a bitmap that one directory entry covers.
 DIRECTORY_BITS = 512
+#: How byte-level vocabularies write a space.
+BYTE_SPACE = "\u0120"
+#: New words that are encoded in one call.
+LEARNED_TOGETHER = 10_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -95,9 +99,25 @@ class FileTokenizer(WordMemory):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith(BYTE_SPACE)]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def direct(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return self._ids(text).tobytes()
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words in one call and cut the ids where a token begins with a space."""
+        for k in range(0, len(words), LEARNED_TOGETHER):
+            part = words[k : k + LEARNED_TOGETHER]
+            ids = self._ids(f" {' '.join(part)}")
+            at = (4 * np.flatnonzero(self.spaced[ids])).tolist()
+            if len(at) == len(part):  # else the file marks spaces in another way, and words are encoded one by one
+                raw = ids.tobytes()
+                self.update(zip(part, (raw[a:b] for a, b in zip(at, [*at[1:], len(raw)]))))
 
 
 @lru_cache(2)
