@@ -9,28 +9,25 @@ alone, and lets an edit re-encode only from the edited byte on.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
-from struct import pack
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidlens.llm.word_ids import WordIds
+
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct words whose ids a worker remembers.
+#: Distinct pieces whose ids a worker remembers.
 REMEMBERED = 400_000
-#: Longer words are encoded anew each time.
-REMEMBERED_LENGTH = 64
-#: Bytes up to which a prefix's last tokens are remembered for later words.
-SHARED_PREFIX = 24
 #: Above every rank: no merge.
 _NEVER = 1 << 60
-_UNSAFE = re.compile(r"^ |\s ")
 
 
 def parse_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -44,10 +41,11 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.reach: dict[bytes, int] = {}  # length of the longest token with these last three bytes
-        for token in ranks:
-            self.reach[token[-3:]] = max(self.reach.get(token[-3:], 3), len(token))
-        self.known: dict[bytes, tuple[int, ...]] = {}  # last tokens along short prefixes, which many words share
+        self.longest = max(map(len, ranks))
+        self.matches = ahocorasick.Automaton()  # finds the tokens that end at each byte, the longest first
+        for token, rank in ranks.items():
+            self.matches.add_word(token.decode("latin-1"), (rank, len(token)))
+        self.matches.make_automaton()
         self.follows = lru_cache(1 << 20)(self._follows)
         self.whole = lru_cache(1 << 18)(lambda rank: len(self._merge(self.tokens[rank])) == 1)
         self.ends = lru_cache(1 << 18)(lambda rank: self._chain(rank, -1))
@@ -90,22 +88,10 @@ class PrefixEncoder:
 
     def extend(self, piece: bytes, last: list[int]) -> list[int]:
         """Fill in the last token of each prefix beyond those in ``last`` (one entry per byte)."""
-        get, known = self.ranks.get, self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for end in range(min(len(piece), SHARED_PREFIX), len(last), -1):  # the longest prefix that an earlier piece had
-            if (found := known.get(piece[:end])) is not None:
-                last = [*found]
-                break
-        for end in range(len(last) + 1, len(piece) + 1):
-            prefix = piece[:end]
-            for start in range(max(0, end - self.reach.get(prefix[-3:], 3)), end):
-                token = get(prefix[start:])
-                if token is not None and self.whole(token) and (start == 0 or self.follows(last[start - 1], token)):
-                    last.append(token)
-                    break
-            if end <= SHARED_PREFIX:
-                known[prefix] = tuple(last)
+        begin = max(0, len(last) + 1 - self.longest)
+        for end, (rank, length) in self.matches.iter(piece.decode("latin-1"), begin):
+            if end == len(last) and (length > end or self.follows(last[end - length], rank)) and self.whole(rank):
+                last.append(rank)
         return last
 
     def edit(self, old: bytes, last: list[int], new: bytes) -> list[int]:
@@ -123,48 +109,22 @@ class PrefixEncoder:
         return out[::-1]
 
 
-class WordMemory(dict):
-    """Ids of whole texts as little-endian 32-bit integers; remembers the ids of words that follow a space."""
-
-    def direct(self, text: str) -> bytes:
-        raise NotImplementedError
-
-    def learn(self, words: list[str]) -> None:
-        """Remember new words ahead of their use, where encoding them together is cheaper."""
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.direct(f" {word}")
-        if len(word) < REMEMBERED_LENGTH:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """A match never spans a non-space followed by a space, so words can be encoded on their own.
-
-        Only where a space follows other white space would that change the split.
-        """
-        if not text:
-            return b""
-        if _UNSAFE.search(text):
-            return self.direct(text)
-        if len(self) > REMEMBERED:
-            self.clear()
-        head, *words = text.split(" ")
-        # the last word may end in white space, which must not meet another word's space
-        self.learn([word for word in dict.fromkeys(words[:-1]) if word not in self and len(word) < REMEMBERED_LENGTH])
-        return self.direct(head) + b"".join(map(self.__getitem__, words))
-
-
-class TextEncoder(WordMemory):
-    """Splits texts by the pattern of the rank files and encodes each piece by its prefixes."""
+class TextEncoder(WordIds):
+    """Splits texts by the pattern of the rank files and encodes each distinct piece by its prefixes."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.pieces, self.encoder = regex.compile(PATTERN), PrefixEncoder(ranks)
+        self.pieces, self.encoder, self.memory = regex.compile(PATTERN), PrefixEncoder(ranks), {}
+        self.spaced = np.zeros(max(ranks.values()) + 1, dtype=bool)
+        self.spaced[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
-    def direct(self, text: str) -> bytes:
-        ids = [i for piece in self.pieces.findall(text) for i in self.encoder.encode(piece.encode())]
-        return pack(f"<{len(ids)}I", *ids)
+    def direct(self, text: str) -> np.ndarray:
+        pieces, memory = self.pieces.findall(text), self.memory
+        if len(memory) > REMEMBERED:
+            memory.clear()
+        for piece in pieces:
+            if piece not in memory:
+                memory[piece] = self.encoder.encode(piece.encode())
+        return np.fromiter(chain.from_iterable(map(memory.__getitem__, pieces)), dtype=np.uint32)
 
 
 class TokenBytes:
@@ -189,8 +149,9 @@ def _coders(shared) -> tuple[TextEncoder, TokenBytes]:
 def _encode(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     encoder = _coders(shared)[0]
     for batch in batches:
-        ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["row", "ids"])
+        for k, ids, at in encoder.encode_runs(batch.column(1)):
+            codes = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((4 * at).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(k, len(codes)), codes], ["row", "ids"])
 
 
 def _digest(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:

@@ -23,15 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bidlens.llm.byte_pairs import WordMemory
+from bidlens.llm.word_ids import WordIds
 
 SEGMENT_TOKENS = 1 << 20
 #: Bits of a bitmap that one directory entry covers.
 DIRECTORY_BITS = 512
 #: How byte-level vocabularies write a space.
 BYTE_SPACE = "\u0120"
-#: New words that are encoded in one call.
-LEARNED_TOGETHER = 10_000
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -92,32 +90,18 @@ class PackedIds:
         return out
 
 
-class FileTokenizer(WordMemory):
+class FileTokenizer(WordIds):
     """A tokenizer file's ids, with the strings of special tokens read as ordinary text."""
 
     def __init__(self, definition: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.spaced[[i for token, i in vocabulary.items() if token.startswith(BYTE_SPACE)]] = True
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
-    def direct(self, text: str) -> bytes:
-        return self._ids(text).tobytes()
-
-    def learn(self, words: list[str]) -> None:
-        """Encode new words in one call and cut the ids where a token begins with a space."""
-        for k in range(0, len(words), LEARNED_TOGETHER):
-            part = words[k : k + LEARNED_TOGETHER]
-            ids = self._ids(f" {' '.join(part)}")
-            at = (4 * np.flatnonzero(self.spaced[ids])).tolist()
-            if len(at) == len(part):  # else the file marks spaces in another way, and words are encoded one by one
-                raw = ids.tobytes()
-                self.update(zip(part, (raw[a:b] for a, b in zip(at, [*at[1:], len(raw)]))))
+    def direct(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32)
 
 
 @lru_cache(2)
@@ -127,23 +111,24 @@ def _tokenizer(shared) -> FileTokenizer:
 
 def _segments(batches: Iterable[pa.RecordBatch], shared, end: int) -> Iterator[pa.RecordBatch]:
     tokenizer, part, before, size = _tokenizer(shared), TaskContext.get().partitionId(), 0, 0
-    rows, lengths, codes, last = [], [], [], np.array([end], dtype="<u4").tobytes()
+    rows, lengths, codes, last = [], [], [], np.array([end], dtype=np.uint32)
 
     def segment() -> pa.RecordBatch:
         docs = pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), pa.concat_arrays(rows))
         counts = pa.array([lengths], pa.list_(pa.int64()))
-        code = pack(np.frombuffer(b"".join(codes), dtype="<u4"))
+        code = pack(np.concatenate(codes))
         return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([size], pa.int64()), docs, counts, pa.array([code], pa.binary())], ["part", "before", "n", "docs", "lengths", "code"])
 
     for batch in batches:
-        for i, text in enumerate(batch.column(1)):
-            codes.append(tokenizer.encode(text.as_py() or "") + last)
-            rows.append(batch.column(0).slice(i, 1))
-            lengths.append(len(codes[-1]) // 4)
-            size += lengths[-1]
-            if size >= SEGMENT_TOKENS:
-                yield segment()
-                before, size, rows, lengths, codes = before + size, 0, [], [], []
+        for k, ids, at in tokenizer.encode_runs(batch.column(1)):
+            for i, (a, b) in enumerate(zip(at.tolist(), at[1:].tolist()), k):
+                codes += [ids[a:b], last]
+                rows.append(batch.column(0).slice(i, 1))
+                lengths.append(b - a + 1)
+                size += lengths[-1]
+                if size >= SEGMENT_TOKENS:
+                    yield segment()
+                    before, size, rows, lengths, codes = before + size, 0, [], [], []
     if rows:
         yield segment()
 
