@@ -210,7 +210,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     components = connected_components(found)
     if not rows.where("blocks > 1").isEmpty():
         visits = materialize(_visits(rows, components), "visits")
-        components = connected_components(found.unionByName(links(visits)))
+        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links(visits)))
     groups = firsts.join(components, F.col("first") == F.col("node"), "left").select(*key, F.coalesce("component", "first").alias("component"))
     return (
         sketches.select("id", *key)
