@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from bidlens.jobs import run_export_indexed, run_train_and_predict
+from bidlens.session import temporary_tables
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -28,10 +29,11 @@ def main(argv: list[str] | None = None) -> None:
     ex.add_argument("--joint", action="store_true", help="fit every dictionary on all rows instead of one after another")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("bidlens").getOrCreate()
-    if args.command == "train-and-predict":
-        run_train_and_predict(spark, args.train, args.score, args.out, args.seed)
-    else:
-        run_export_indexed(spark, args.input, args.out, sequential=not args.joint)
+    with temporary_tables(spark):
+        if args.command == "train-and-predict":
+            run_train_and_predict(spark, args.train, args.score, args.out, args.seed)
+        else:
+            run_export_indexed(spark, args.input, args.out, sequential=not args.joint)
 
 
 if __name__ == "__main__":

@@ -1,7 +1,7 @@
 """Approximate profiles: quantiles, distinct counts and heavy hitters.
 
 Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``) and
-distinct counts HyperLogLog++ (``approx_count_distinct``); both merge partial
+distinct counts HyperLogLog sketches; both merge partial
 sketches, so memory per group stays bounded however many rows it holds.
 """
 
@@ -21,6 +21,8 @@ QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# Registers of a key's distinct-count sketch, as a power of two: a standard error under 1%.
+DISTINCT_LOG_SIZE = 14
 
 
 def quantiles_by(
@@ -34,9 +36,15 @@ def quantiles_by(
     return exploded.select(key, "quantile", F.element_at("_q", F.col("_i") + 1).alias("value"))
 
 
-def distinct_by(df: DataFrame, key: str, value: str, rsd: float = DISTINCT_RSD, out: str = "distinct") -> DataFrame:
-    """``key, out``: estimated distinct non-null values per non-null key."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.approx_count_distinct(value, rsd).alias(out))
+def distinct_by(df: DataFrame, key: str, value: str, log_size: int = DISTINCT_LOG_SIZE, out: str = "distinct") -> DataFrame:
+    """``key, out``: estimated distinct non-null values per non-null key.
+
+    The sketches start as short lists and grow with their values, so keys with
+    few values cost few bytes in every task.
+    """
+    values = F.when(F.col(value).isNotNull(), F.xxhash64(value))
+    sketch = F.hll_sketch_agg(values, log_size)
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.hll_sketch_estimate(sketch).alias(out))
 
 
 def column_cardinality(df: DataFrame, cols: Sequence[str], rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -12,13 +12,19 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import warnings
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 _ARCHIVE = "bidlens_package.zip"
+#: Paths of the intermediate tables written since the innermost open block of ``temporary_tables``.
+_WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -26,9 +32,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    master = spark.sparkContext.master
     if root:
+        if not master.startswith("local") and _file_system(spark, root)[0].getScheme() == "file":
+            warnings.warn(f"{CHECKPOINT_CONF} is {root}: every executor must see the same files there", stacklevel=2)
         return root.rstrip("/")
-    master = spark.sparkContext.master
     if not master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
     root = tempfile.mkdtemp(prefix="bidlens-checkpoints-")
@@ -36,6 +44,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for a path, and the path as it takes it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that :func:`materialize` writes inside the block when it ends.
+
+    Write or collect results inside the block: tables that still depend on an
+    intermediate one can't be read after it.
+    """
+    written: list[str] = []
+    outer = _WRITTEN.set(written)
+    try:
+        yield
+    finally:
+        _WRITTEN.reset(outer)
+        for path in written:
+            files, location = _file_system(spark, path)
+            files.delete(location, True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one intermediate table or stream."""
     return f"{checkpoint_root(spark)}/bidlens-{name}-{uuid.uuid4().hex}"
@@ -49,6 +81,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     of recomputing the plan.
     """
     path = scratch_path(df.sparkSession, name)
+    if (written := _WRITTEN.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

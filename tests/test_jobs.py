@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bidlens import jobs
 from bidlens.operators.scoring import score_with_weights
 from bidlens.plans import export, prepare, training
+from bidlens.session import checkpoint_root
 from bidlens.sources.files import read_table
 
 SEED = 11
@@ -116,8 +117,11 @@ def test_command_line_export(spark, data_dir, scratch_dir):
     src = os.path.join(scratch_dir, "extract.csv")
     read_table(spark, data_dir, "export_rows").write.option("header", True).csv(src)
     out = os.path.join(scratch_dir, "indexed-joint")
+    folder = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
     main(["export-indexed", src, out, "--joint"])
     written = spark.read.option("header", True).csv(out)
+    assert set(os.listdir(folder)) == before, "a finished job leaves no intermediate table"
     assert written.count() == export.export_indexed_joint(spark, data_dir).count()
 
 

@@ -1,11 +1,11 @@
-"""Rules for broken JSON lines, missing prices and large dictionaries."""
+"""Rules for broken JSON lines, missing prices, large dictionaries and estimated counts."""
 
 from __future__ import annotations
 
 import pytest
 
 from bidlens.operators import indexing
-from bidlens.operators.sketches import quantiles_by
+from bidlens.operators.sketches import distinct_by, quantiles_by
 from bidlens.sources.files import load_table, require_new_folder
 from bidlens.sources.json_lines import is_json_object
 
@@ -37,3 +37,10 @@ def test_parquet_needs_a_stated_format_and_outputs_a_new_folder(spark, scratch_d
         load_table(spark, "x.parquet")
     with pytest.raises(FileExistsError):
         require_new_folder(spark, scratch_dir)
+
+
+def test_estimated_distinct_users_are_within_five_percent(spark):
+    rows = [("small", f"u{i % 3}") for i in range(50)] + [("large", f"u{i}") for i in range(20_000)] + [("none", None), (None, "u"), ("blank", "")]
+    got = {r.key: r.users for r in distinct_by(spark.createDataFrame(rows, "key string, user string"), "key", "user", out="users").collect()}
+    assert (got["small"], got["none"], got["blank"]) == (3, 0, 1)
+    assert abs(got["large"] - 20_000) <= 1_000 and None not in got
