@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bidlens.llm import benchmark_leaks, byte_pairs, near_duplicates, quality_rules, repeated_passages
 from bidlens.llm.queries import MULTILINGUAL_RANKS, tokenizer_file
-from bidlens.session import materialize, share_package
+from bidlens.session import scratch_path, share_package, temporary_tables
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,5 +61,8 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents in a folder."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, folder).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
