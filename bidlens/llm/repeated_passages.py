@@ -180,13 +180,15 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), *batch.columns[3:]], ["row", "text", "n_words", "n_removed", *batch.schema.names[3:]])
 
 
-def _cut_all(docs: DataFrame, spans: DataFrame, id: str, text: str, window: int, carry: list[str]) -> DataFrame:
-    """``row, text, n_words, n_removed`` and, in ``rest``, the columns to carry along."""
-    rest = [F.struct(*carry).alias("rest")] if carry else []
-    source = docs.select(F.col(id).alias("row"), F.col(text).cast("string").alias("text"), *rest)
-    joined = source.join(spans.select(F.col(id).alias("row"), "alive"), "row", "left").select("row", "text", "alive", *(["rest"] if carry else []))
-    kinds = dict(source.dtypes)
-    schema = f"row {kinds['row']}, text string, n_words long, n_removed long" + (f", rest {kinds['rest']}" if carry else "")
+def _cut_all(docs: DataFrame, text: str, window: int, carry: list[str]) -> DataFrame:
+    """``text, n_words, n_removed`` and, in ``rest``, the columns to carry along.
+
+    Each row gets a key of its own, so ids may be null or repeated.
+    """
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).cast("string").alias("text"), F.struct(*carry).alias("rest"))
+    source = materialize(source, "rows")
+    joined = source.join(repeated_windows(source, "row", "text", window), "row", "left").select("row", "text", "alive", "rest")
+    schema = f"row long, text string, n_words long, n_removed long, rest {dict(source.dtypes)['rest']}"
     return joined.mapInArrow(partial(_cut, window=window), schema)
 
 
@@ -197,12 +199,11 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     back unchanged, null as null; elsewhere the gaps close to one space.  A
     text that consists of repeated windows only becomes empty.
     """
-    cut = _cut_all(docs, repeated_windows(docs, id, text, window), id, text, window, [])
-    return cut.select(F.col("row").alias(id), F.col("text").alias(text), "n_words", "n_removed")
+    cut = _cut_all(docs, text, window, [id])
+    return cut.select(F.col("rest")[id].alias(id), F.col("text").alias(text), "n_words", "n_removed")
 
 
 def cut_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", window: int = 35) -> DataFrame:
     """The same rows and columns as ``docs``, with texts as :func:`remove_repeated_passages` leaves them."""
-    others = [c for c in docs.columns if c not in (id, text)]
-    cut = _cut_all(docs, repeated_windows(docs, id, text, window), id, text, window, others)
-    return cut.select(*(F.col("row").alias(c) if c == id else F.col("text").alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns))
+    cut = _cut_all(docs, text, window, [id, *(c for c in docs.columns if c not in (id, text))])
+    return cut.select(*(F.col("text").alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns))

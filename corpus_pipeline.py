@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 
 from bidlens.llm import benchmark_leaks, byte_pairs, near_duplicates, quality_rules, repeated_passages
 from bidlens.llm.queries import MULTILINGUAL_RANKS, tokenizer_file
-from bidlens.session import scratch_path, share_package, temporary_tables
+from bidlens.session import materialize, scratch_path, share_package, temporary_tables
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The rows with a unique key each in ``row``, written down; ``doc_id`` may be null or repeated."""
+    return materialize(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -21,10 +26,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One row of each group of near duplicates: the one with the smallest ``doc_id``, nulls last."""
     share_package(spark)
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_keys(docs)
+    groups = near_duplicates.near_duplicate_groups(rows, "row").select("row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +45,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no copy of a benchmark item."""
     share_package(spark)
-    leaks = benchmark_leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_keys(docs)
+    leaks = benchmark_leaks.find_leaks(rows, spark.read.parquet(f"{folder}/benchmark.parquet"), "row")
+    return rows.join(leaks.select("row").distinct(), "row", "left_anti").select(docs.columns)
 
 
 def encode_byte_pairs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
