@@ -28,6 +28,8 @@ _NAMED = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)"
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 #: Elements that never hold article text.
 _ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu", "head"}
+#: Of these, elements that some pages wrap around everything, or never close.
+_WRAPPER_TAGS = {"form", "head", "header"}
 #: Class, id and role words of menus, notices, adverts, sharing and reader comments.
 _ASIDE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
@@ -35,6 +37,13 @@ _ASIDE_WORDS = {
     "newsletter", "notice", "notices", "pagination", "popup", "promo", "related", "replies", "respond", "search", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Words that say where or what part an element is; with them a name still means what its other words say.
+_PLACE_WORDS = {
+    "area", "bar", "block", "body", "bottom", "box", "container", "div", "form", "inner", "item", "left", "list", "main", "outer", "page", "primary",
+    "right", "secondary", "section", "site", "top", "wrap", "wrapper",
+}
+#: Elements of running text, whatever they are named.
+_TEXT_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
@@ -45,16 +54,68 @@ _ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}
 _STOPS = {"ul", "ol", "dl", "table"} | _CONTAINERS
 
 
+def _named_aside(names: str) -> bool:
+    """Whether one of the class, id and role names as a whole stands for an aside: ``site-footer``, but not ``has-sidebar``."""
+    for name in names.split():
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        if words & _ASIDE_WORDS and words <= _ASIDE_WORDS | _PLACE_WORDS:
+            return True
+    return False
+
+
+def _main_asides(asides: list[tuple[int, bool]], articles: list[int], held: Counter) -> set[int]:
+    """Which supposed asides hold an article or, on a page without one, most of the unlinked text.
+
+    ``asides`` has each one's parent and whether it may wrap a page,
+    ``articles`` the aside around each article, and ``held`` the characters by
+    innermost aside and article; -1 stands for none.  Articles under half the
+    length of the longest, such as teasers, don't count.
+    """
+    sizes, inside = Counter(), [0] * len(asides)
+    total = 0
+    for (aside, article), n in held.items():
+        sizes[article] += n
+        if aside < 0:
+            total += n
+        else:
+            inside[aside] += n
+    for k in range(len(asides) - 1, -1, -1):
+        parent, wraps = asides[k]
+        if wraps and parent >= 0:
+            inside[parent] += inside[k]
+        elif wraps:
+            total += inside[k]
+    longest = max((sizes[k] for k in range(len(articles))), default=0)
+    if not longest:
+        return {k for k, (_, wraps) in enumerate(asides) if wraps and 2 * inside[k] > total}
+    main = set()
+    for k, aside in enumerate(articles):
+        while 2 * sizes[k] >= longest and aside >= 0:
+            main.add(aside)
+            aside = asides[aside][0]
+    return main
+
+
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks of visible text outside asides: container path, text and characters inside links."""
-    open_tags: list[tuple[str, str | None, bool]] = []  # tag, its name in paths, whether it is an aside
+    blocks, main = _text_blocks(page, set())
+    return _text_blocks(page, main)[0] if main else blocks
+
+
+def _text_blocks(page: str, main: set[int]) -> tuple[list[tuple[tuple[str, ...], str, int]], set[int]]:
+    """The blocks if the asides numbered in ``main`` are none, and the numbers of those that should not be."""
+    # tag, its name in paths, whether it is in an aside, innermost supposed aside and article
+    open_tags: list[tuple[str, str | None, bool, int, int]] = []
+    asides: list[tuple[int, bool]] = []
+    articles: list[int] = []
+    held: Counter = Counter()
     blocks, parts, linked = [], [], 0
 
     def close_block() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((("page", *(name for _, name, _ in open_tags if name)), text, linked))
+            blocks.append((("page", *(t[1] for t in open_tags if t[1])), text, linked))
         parts, linked = [], 0
 
     for match in _TOKEN.finditer(page):
@@ -63,9 +124,12 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             token = match[0]
             if raw or token.startswith("<") and len(token) > 1:
                 continue
+            in_link = any(t[0] == "a" for t in open_tags)
+            if not in_link:
+                held[open_tags[-1][3:] if open_tags else (-1, -1)] += len(token.strip())
             if not (open_tags and open_tags[-1][2]):
                 parts.append(token)
-                if any(t[0] == "a" for t in open_tags):
+                if in_link:
                     linked += len(token)
             continue
         tag = tag.lower()
@@ -87,13 +151,23 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             if open_tags[k][0] in _STOPS:
                 break
         named = {k.lower(): v.strip("\"'").lower() for k, v in _NAMED.findall(attributes)} if attributes else {}
-        words = set(re.split(r"[^a-z]+", " ".join(named.values())))
-        aside = tag in _ASIDE_TAGS or bool(words & _ASIDE_WORDS and tag not in ("html", "body", "article", "main")) or bool(attributes and _HIDDEN.search(attributes))
+        in_aside, around, article = open_tags[-1][2:] if open_tags else (False, -1, -1)
+        named_aside = bool(named) and tag not in _TEXT_TAGS and _named_aside(" ".join(named.values()))
+        if tag in ("article", "main"):
+            if not named_aside:
+                articles.append(around)
+                article = len(articles) - 1
+            named_aside = False
+        hidden = bool(attributes and _HIDDEN.search(attributes))
+        if tag in _ASIDE_TAGS or hidden or named_aside and tag not in ("html", "body"):
+            asides.append((around, not hidden and (tag in _WRAPPER_TAGS or tag not in _ASIDE_TAGS)))
+            around = len(asides) - 1
+            in_aside = in_aside or around not in main
         classes = ".".join(sorted(re.sub(r"[\d_-]+", "", c) for c in named.get("class", "").split()))
         name = (f"{tag}.{classes}" if classes else tag) if tag in _CONTAINERS else None
-        open_tags.append((tag, name, aside or bool(open_tags and open_tags[-1][2])))
+        open_tags.append((tag, name, in_aside, around, article))
     close_block()
-    return blocks
+    return blocks, _main_asides(asides, articles, held) if asides else set()
 
 
 def container_scores(blocks: list[tuple[tuple[str, ...], str, int]]) -> Counter:

@@ -166,6 +166,15 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert found == {1: "Big & new First bold text Second é line", 2: "", 3: "", 4: "plain"}
 
 
+def test_only_whole_names_make_an_aside():
+    text = lambda page: page_text.main_text(page, None)
+    assert text('<div class="site-content has-sidebar"><article><p>All of it</article></div>') == "All of it"
+    assert text('<div class="sidebar"><article><p>All of it</article></div><div class="site-footer">Made by us</div>') == "All of it"
+    assert text('<form class="search"><div><p>Text without an article element</div></form><div class="ad">Buy</div>') == "Text without an article element"
+    assert text('<article><h2 id="related-work">Related work</h2><p class="share-price">It rose</p><p class="notice">Note</p></article>') == "Related work It rose Note"
+    assert text('<article><p>Short</article><div class="cookie-notice">A notice that is longer than the article</div>') == "Short"
+
+
 def test_every_participant_is_the_assistant_once(spark):
     # made-up turns
     rows = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 3, None, "?"), (None, 0, "ann", "alone")]
