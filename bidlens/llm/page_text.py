@@ -2,8 +2,9 @@
 
 Each page scores its containers by the text they hold.  Paths are generalised
 to tags and classes without digits, and the pages of a host vote on them.  The
-winning path then selects the text of every page of the host; a page without
-that path uses its own best container.
+winning path then selects the text of every page of the host, together with
+what stands beside that container and is mostly unlinked: titles, leads and
+further sections.  A page without that path uses its own best container.
 """
 
 from __future__ import annotations
@@ -129,7 +130,7 @@ def _text_blocks(page: str, main: set[int]) -> tuple[list[tuple[tuple[str, ...],
                 held[open_tags[-1][3:] if open_tags else (-1, -1)] += len(token.strip())
             if not (open_tags and open_tags[-1][2]):
                 parts.append(token)
-                if in_link:
+                if in_link and not any(t[0] == "h1" for t in open_tags):  # a title may link to its own page
                     linked += len(token)
             continue
         tag = tag.lower()
@@ -163,7 +164,7 @@ def _text_blocks(page: str, main: set[int]) -> tuple[list[tuple[tuple[str, ...],
             asides.append((around, not hidden and (tag in _WRAPPER_TAGS or tag not in _ASIDE_TAGS)))
             around = len(asides) - 1
             in_aside = in_aside or around not in main
-        classes = ".".join(sorted(re.sub(r"[\d_-]+", "", c) for c in named.get("class", "").split()))
+        classes = ".".join(sorted(re.sub(r"[\d_/-]+", "", c) for c in named.get("class", "").split()))
         name = (f"{tag}.{classes}" if classes else tag) if tag in _CONTAINERS else None
         open_tags.append((tag, name, in_aside, around, article))
     close_block()
@@ -195,15 +196,30 @@ def _score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(shares, pa.float64())], ["host", "path", "share"])
 
 
+def _with_surroundings(blocks: list[tuple[tuple[str, ...], str, int]], best: tuple[str, ...]) -> list[str]:
+    """Text under the path ``best`` and of the parts beside it that are mostly unlinked, in the page's order.
+
+    A part is a container that branches off from the path, with all it holds,
+    or a single block directly in one of the path's containers.
+    """
+    parts, sizes, links = [], Counter(), Counter()
+    for k, (path, text, linked) in enumerate(blocks):
+        shared = next((i for i, (a, b) in enumerate(zip(path, best)) if a != b), min(len(path), len(best)))
+        part = best if shared == len(best) else path[: shared + 1] if len(path) > shared else k
+        parts.append(part)
+        sizes[part] += len(text)
+        links[part] += linked
+    return [text for part, (_, text, _) in zip(parts, blocks) if part == best or 2 * links[part] < sizes[part]]
+
+
 def main_text(page: str | None, path: str | None) -> str:
-    """Text of the blocks under ``path``, or under the page's best container if it has none there."""
+    """Text of the article around ``path``, or around the page's best container if it has no text there."""
     blocks = text_blocks(page or "")
-    under = lambda p: [text for at, text, _ in blocks if f"{'/'.join(at)}/".startswith(f"{p}/")]
-    found = under(path) if path else []
-    if not found and blocks:
+    best = tuple(path.split("/")) if path else None
+    if not best or not any(at[: len(best)] == best for at, _, _ in blocks):
         scores = container_scores(blocks)
-        found = under(max(scores, key=lambda p: (scores[p], p))) if any(scores.values()) else []
-    return " ".join(found)
+        best = tuple(max(scores, key=lambda p: (scores[p], p)).split("/")) if any(scores.values()) else None
+    return " ".join(_with_surroundings(blocks, best)) if best else ""
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

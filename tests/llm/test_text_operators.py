@@ -175,6 +175,17 @@ def test_only_whole_names_make_an_aside():
     assert text('<article><p>Short</article><div class="cookie-notice">A notice that is longer than the article</div>') == "Short"
 
 
+def test_main_text_has_all_parts_of_the_article(spark):
+    share_package(spark)
+    body, more = prose(700, 100), prose(701, 40)
+    tags = "".join(f"<li><a href=/{k}>topic {k}</a>" for k in range(30))
+    inner = f'<body><article><h1><a href="/1">Title</a></h1><p>Lead</p><div class="entry"><p>{body}</div><ul>{tags}</ul></article><div class="links"><a href=/>Other pages</a></div>'
+    split = f'<body><section class="first w-1/2"><p>{body}</section><section class="second"><p>{more}</section>'
+    rows = [(1, "https://a.example/1", inner), (2, "https://b.example/1", split)]
+    found = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: f"Title Lead {body}", 2: f"{body} {more}"}
+
+
 def test_every_participant_is_the_assistant_once(spark):
     # made-up turns
     rows = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 3, None, "?"), (None, 0, "ann", "alone")]
