@@ -2,8 +2,8 @@
 
 Each item's rarest word n-grams in the corpus are its seeds: as many as it
 takes for one to survive in any copy with up to ``EDITED`` of its words changed.
-Passages around seeds join the items by seed, and a Smith-Waterman alignment of
-words scores each pair.
+Passages around seeds join the items by seed, and Smith-Waterman alignments of
+words find every copy near an item's own seeds.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def _passages(batches: Iterable[pa.RecordBatch], shared, reach: int) -> Iterator
             inside = hits + GRAM <= run.first[owner + 1] if len(hits) else np.zeros(0, dtype=bool)
             hits, owner = hits[inside], owner[inside]
             if len(hits):
-                cuts = np.flatnonzero((np.diff(hits) > reach) | (np.diff(owner) > 0)) + 1
+                # passages of a text don't overlap, so none sees a part of another's copy
+                cuts = np.flatnonzero((np.diff(hits) > 2 * reach + GRAM) | (np.diff(owner) > 0)) + 1
                 for group in np.split(np.arange(len(hits)), cuts):
                     i = owner[group[0]]
                     begin, end = max(run.first[i], hits[group[0]] - reach), min(run.first[i + 1], hits[group[-1]] + GRAM + reach)
@@ -88,39 +89,72 @@ def _passages(batches: Iterable[pa.RecordBatch], shared, reach: int) -> Iterator
                 )
 
 
-def align(item: np.ndarray, words: np.ndarray) -> tuple[float, int, int]:
-    """Best local alignment: its share of a full match, and the words ``[start, end)`` it covers.
+def longest_copy(n_words: int, least: float) -> int:
+    """Words that an alignment with an item of ``n_words`` covers at most if it scores ``least``."""
+    return int(np.ceil(n_words * (3 - 2 * least)))
+
+
+def align(item: np.ndarray, words: np.ndarray, least: float) -> list[tuple[float, int, int]]:
+    """Local alignments that don't overlap, best first: share of a full match (``least`` or more) and words ``[start, end)``.
 
     A match scores 2, a substitution, insertion or deletion -1.
     """
-    n, steps = len(words), np.arange(len(words) + 1)
+    n, steps, need = len(words), np.arange(len(words) + 1), max(1.0, least * 2 * len(item))
+    if 2 * n < need:
+        return []
     scores = np.zeros((len(item) + 1, n + 1), dtype=np.int64)
     for i, word in enumerate(item, 1):
         best = np.maximum(scores[i - 1] - 1, 0)
         best[1:] = np.maximum(best[1:], scores[i - 1][:-1] + np.where(words == word, 2, -1))
         scores[i] = np.maximum.accumulate(best + steps) - steps
-    i, end = np.unravel_index(scores.argmax(), scores.shape)
-    top, j = scores[i, end], end
-    while i and j and scores[i, j] > 0:
-        if scores[i, j] == scores[i - 1, j - 1] + (2 if item[i - 1] == words[j - 1] else -1):
-            i, j = i - 1, j - 1
-        elif scores[i, j] == scores[i - 1, j] - 1:
-            i -= 1
-        else:
-            j -= 1
-    return float(top) / (2 * max(1, len(item))), int(j), int(end)
+    rows, tops = scores.argmax(axis=0), scores.max(axis=0)
+    # where the score only falls by 1 from the word before, an alignment does better to end there
+    ends = np.flatnonzero((tops >= need) & (np.diff(tops, prepend=0) > -1))
+    found, taken = [], np.zeros(n, dtype=bool)
+    for end in ends[np.lexsort((ends, rows[ends], -tops[ends]))].tolist():
+        if taken[end - 1]:
+            continue
+        i, j = int(rows[end]), end
+        while i and j and scores[i, j] > 0:
+            if scores[i, j] == scores[i - 1, j - 1] + (2 if item[i - 1] == words[j - 1] else -1):
+                i, j = i - 1, j - 1
+            elif scores[i, j] == scores[i - 1, j] - 1:
+                i -= 1
+            else:
+                j -= 1
+        if not taken[j:end].any():
+            taken[j:end] = True
+            found.append((float(tops[end]) / (2 * len(item)), j, end))
+    if found:  # between them, alignments may remain that a better one overlapped in part
+        edges = [0, *(x for _, a, b in sorted(found, key=lambda f: f[1]) for x in (a, b)), n]
+        for a, b in zip(edges[::2], edges[1::2]):
+            if (tops[a + 1 : b + 1] >= need).any():
+                found += [(score, a + start, a + end) for score, start, end in align(item, words[a:b], least)]
+    return sorted(found, key=lambda f: (-f[0], f[1]))
+
+
+def copies_near_seeds(item: np.ndarray, words: np.ndarray, seeds: np.ndarray, least: float) -> list[tuple[float, int, int]]:
+    """Alignments in the stretches of a passage that a copy around one of the item's seeds can reach."""
+    reach = longest_copy(len(item), least)
+    hits = np.flatnonzero(np.isin(window_hashes(words.view(np.uint64), GRAM), seeds.view(np.uint64)))
+    found = []
+    for group in np.split(hits, np.flatnonzero(np.diff(hits) > 2 * reach + GRAM) + 1) if len(hits) else ():
+        begin = max(0, int(group[0]) - reach)
+        found += [(score, begin + start, begin + end) for score, start, end in align(item, words[begin : int(group[-1]) + GRAM + reach], least)]
+    return found
 
 
 def _align(batches: Iterable[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [align(item.values.to_numpy(), words.values.to_numpy()) for item, words in zip(batch.column("item_words"), batch.column("words"))]
-        keep = [k for k, x in enumerate(found) if x[0] >= least]
-        start = [batch.column("start")[k].as_py() for k in keep]
+        rows, found = [], []
+        for k, (item, words, seeds, start) in enumerate(zip(*(batch.column(c) for c in ("item_words", "words", "seeds", "start")))):
+            for score, begin, end in copies_near_seeds(*(x.values.to_numpy() for x in (item, words, seeds)), least):
+                rows.append(k)
+                found.append((score, start.as_py() + begin, start.as_py() + end))
         yield pa.RecordBatch.from_arrays(
             [
-                *(batch.column(c).take(pa.array(keep, pa.int64())) for c in ("row", "item")),
-                pa.array([found[k][0] for k in keep], pa.float64()),
-                *(pa.array([s + found[k][side] for k, s in zip(keep, start)], pa.int64()) for side in (1, 2)),
+                *(batch.column(c).take(pa.array(rows, pa.int64())) for c in ("row", "item")),
+                *(pa.array([f[k] for f in found], kind) for k, kind in enumerate((pa.float64(), pa.int64(), pa.int64()))),
             ],
             ["row", "item", "score", "start_word", "end_word"],
         )
@@ -130,7 +164,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
     """``id, item_id, score, start_word, end_word`` for each copy of an item in a document.
 
     Words are runs of letters and digits, A-Z as a-z.  ``score`` is the
-    alignment's share of a full match and at least ``least``.  Items that are
+    alignment's share of a full match and at least ``least``.  Copies of one item
+    in a document don't overlap.  Items that are
     null or have fewer than three words match nothing, nor do null texts.
     Repeated items and documents give a row each.
     """
@@ -156,15 +191,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
         .select("copy", "item", "item_words", "gram")
     )
     seeds = materialize(seeds, "seeds")
-    reach = seeds.agg(F.max(F.size("item_words"))).first()[0] or 0
+    reach = longest_copy(seeds.agg(F.max(F.size("item_words"))).first()[0] or 0, least)
     kind = dict(source.dtypes)["row"]
     passages = source.mapInArrow(
         partial(_passages, shared=filter_for(seeds.select("gram").distinct()), reach=reach), f"row {kind}, start long, words array<long>, grams array<long>"
     )
     passages = materialize(passages.withColumn("passage", F.monotonically_increasing_id()), "passages")
-    pairs = passages.select("passage", F.explode("grams").alias("gram")).join(seeds.select("copy", "gram"), "gram").select("passage", "copy").distinct()
+    shared = passages.select("passage", F.explode("grams").alias("gram")).join(seeds.select("copy", "gram"), "gram")
+    pairs = shared.groupBy("passage", "copy").agg(F.collect_list("gram").alias("seeds"))
     both = pairs.join(passages.drop("grams"), "passage").join(seeds.select("copy", "item", "item_words").dropDuplicates(["copy"]), "copy")
-    aligned = both.select("row", "item", "start", "words", "item_words").mapInArrow(
+    aligned = both.select("row", "item", "start", "words", "item_words", "seeds").mapInArrow(
         partial(_align, least=least), f"row {kind}, item {item_kind}, score double, start_word long, end_word long"
     )
     return aligned.withColumnsRenamed({"row": id, "item": item_id})

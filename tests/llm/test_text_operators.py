@@ -145,6 +145,18 @@ def test_edited_benchmark_copies_are_found(spark, docs):
     assert benchmark_leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_every_copy_of_an_item_has_a_row(spark, monkeypatch):
+    item = prose(510, 25)
+    edited = " ".join([*item.split()[:12], "new", *item.split()[13:]])
+    text = f"{item} {item} {prose(511, 10)} {edited} {prose(512, 400)} {item}"
+    docs, items = spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string")
+    spans = lambda: sorted((r.start_word, r.end_word, r.score) for r in benchmark_leaks.find_leaks(docs, items).collect())
+    expected = [(0, 25, 1.0), (25, 50, 1.0), (60, 85, 0.94), (485, 510, 1.0)]
+    assert spans() == expected
+    monkeypatch.setattr(benchmark_leaks, "FILTERED_GRAMS", 0)
+    assert spans() == expected
+
+
 def test_languages_are_told_apart(spark):
     share_package(spark)
     words = {"aa": "the of and house water", "bb": "der und haus wasser nicht"}
