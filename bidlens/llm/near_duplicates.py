@@ -59,12 +59,13 @@ def _sketch(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(k, len(sets)),
+                    batch.column(2).slice(k, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)),
                     pa.array(np.array([mix(s ^ salt).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(at, np.concatenate(kept).view(np.int64)),
                 ],
-                ["id", "n", "h1", "h2", "sketch"],
+                ["id", "doc", "n", "h1", "h2", "sketch"],
             )
 
 
@@ -185,24 +186,25 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     document is that one).  Texts that are null or have no word have an empty
     set and stand alone; a text with fewer than ``words`` words counts as one
     shingle.  Repeated rows give repeated result rows with the same group.  A
-    row with a null id is grouped like any other but never leads a group; if
-    it stands alone its component is null.  Other columns are ignored.
+    row with a null id is grouped like any other but never leads a group; the
+    component of a group without any id is null.  Different texts may share an
+    id.  Other columns are ignored.
     """
-    source = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
+    # texts are compared by a key of their row, as ids may be null or repeated
+    source = docs.select(F.monotonically_increasing_id().alias("id"), F.col(text).cast("string").alias("text"), F.col(id).cast("long").alias("doc"))
+    source = materialize(source, "rows")
     sketches = materialize(
-        source.mapInArrow(partial(_sketch, words=words), "id long, n long, h1 long, h2 long, sketch array<long>"), "sketches"
+        source.mapInArrow(partial(_sketch, words=words), "id long, doc long, n long, h1 long, h2 long, sketch array<long>"), "sketches"
     )
     key = ["h1", "h2", "n"]
-    firsts = sketches.where("n > 0").groupBy(*key).agg(F.min("id").alias("first"))
-    classes = materialize(
-        sketches.where("id is not null").join(firsts, key).where("id = first").dropDuplicates(["id"]).select("id", "n", "sketch"), "classes"
-    )
+    firsts = sketches.where("n > 0").groupBy(*key).agg(F.min("id").alias("first"), F.min("doc").alias("doc"))
+    classes = materialize(sketches.drop("doc").join(firsts, key).where("id = first").select("id", "n", "sketch"), "classes")
     rows = _blocks(_candidate_rows(classes, percent)).join(classes.select("id", "sketch"), "id")
     rows = rows.select("leader", "block", "blocks", "id", "sketch").repartition("leader", "block").sortWithinPartitions("leader", "block")
     rows = materialize(rows.mapInArrow(partial(_plausible, percent=percent), "leader long, block int, blocks int, id long"), "blocks")
 
     def links(of: DataFrame) -> DataFrame:
-        texts = of.select("leader", "block", "id").join(source.where("id is not null"), "id").select("leader", "block", "id", "text")
+        texts = of.select("leader", "block", "id").join(source, "id").select("leader", "block", "id", "text")
         texts = texts.repartition("leader", "block").sortWithinPartitions("leader", "block")
         return texts.mapInArrow(partial(_links, words=words, percent=percent), "a long, b long")
 
@@ -211,14 +213,16 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     if not rows.where("blocks > 1").isEmpty():
         visits = materialize(_visits(rows, components), "visits")
         components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links(visits)))
-    groups = firsts.join(components, F.col("first") == F.col("node"), "left").select(*key, F.coalesce("component", "first").alias("component"))
+    leaders = components.join(firsts.select(F.col("first").alias("node"), "doc"), "node").groupBy("component").agg(F.min("doc").alias("leader"))
+    leaders = components.join(leaders, "component").select(F.col("node").alias("first"), "leader")
+    groups = firsts.join(leaders, "first", "left").select(*key, F.coalesce("leader", "doc").alias("component"))
     return (
-        sketches.select("id", *key)
+        sketches.select("doc", "n", "h1", "h2")
         .join(groups, key, "left")
         .select(
-            F.col("id").alias(id),
+            F.col("doc").alias(id),
             F.col("n").alias("n_shingles"),
-            F.coalesce("component", "id").alias("component_id"),
-            F.coalesce(F.coalesce("component", "id") == F.col("id"), F.lit(False)).alias("kept"),
+            F.coalesce("component", "doc").alias("component_id"),
+            F.coalesce(F.coalesce("component", "doc") == F.col("doc"), F.lit(False)).alias("kept"),
         )
     )

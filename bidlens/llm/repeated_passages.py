@@ -125,7 +125,7 @@ def repeated_windows(docs: DataFrame, id: str = "doc_id", text: str = "text", wi
 
     A window repeats if its word sequence also starts anywhere else, in the
     same text or another.  Texts that are null or shorter than ``window`` words
-    have none.  Ids are expected to be unique.
+    have none.  Ids are expected to be unique and not null.
     """
     source = docs.select(F.col(id).alias("row"), F.col(text).cast("string").alias("text")).where("text is not null and row is not null")
     kind = dict(source.dtypes)["row"]

@@ -71,6 +71,15 @@ def test_large_groups_are_compared_across_blocks(docs, texts, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, words=2).collect()} == whole
 
 
+def test_texts_with_a_shared_or_null_id_are_compared(spark):
+    share_package(spark)
+    one, two, three, alone = (prose(k, 200) for k in range(520, 524))
+    rows = [(5, one), (5, two), (6, f"{one} more"), (7, f"{two} more"), (None, three), (8, f"{three} more"), (9, f"more {three}"), (None, alone)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(5, 5, True), (5, 5, True), (6, 5, False), (7, 5, False), (None, 8, False), (8, 8, True), (9, 8, False), (None, None, False)]
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in found) == Counter(expected)
+
+
 def test_repeated_passages_match_a_count_of_all_windows(docs, texts):
     words = {k: WORD.findall(text or "") for k, text in texts.items()}
     seen = Counter(tuple(w[i : i + 35]) for w in words.values() for i in range(len(w) - 34))
