@@ -17,6 +17,7 @@ from bidlens.llm import (
     quality_rules,
     repeated_passages,
     token_files,
+    whitening,
 )
 from bidlens.session import scratch_path, share_package
 
@@ -94,3 +95,20 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation from the perspective of each participant."""
     return perspectives.rotate_perspectives(_table(spark, folder, "conversations"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight strongest components, each with unit variance, and how far that is from exact."""
+    rows = _table(spark, folder, "embeddings")
+    model = whitening.fit_whitening(rows)
+    error = whitening.identity_error(rows, model) if model else 0.0
+    out = whitening.whiten(rows, model)
+    return out.select(
+        "vec_id",
+        "component",
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),  # null where it needs more than 64 bits
+        "whitened",
+        "explained",
+        F.lit(error).alias("identity_error"),
+    )
