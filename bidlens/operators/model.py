@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +33,15 @@ from bidlens.schema import CATEGORY_COLUMNS, WEIGHT_COLUMN
 FEATURES = "selectedFeatures"
 
 
-def selected_values(selected: list[tuple[int, str, str | None]], bidfloor: str = "bidfloor") -> Column:
-    """Array over the selected slots: bidfloor for slot 0, else 1.0 when the row holds the slot's value."""
+def selected_values(selected: list[tuple[int, str, str | None]], bidfloor: str = "bidfloor") -> list[Column]:
+    """Value of each selected slot: bidfloor (0.0 if missing) for slot 0, else 1.0 when the row holds the slot's value."""
     values = []
     for slot, feature, category in selected:
         if slot == 0:
-            values.append(F.col(bidfloor).cast("double"))
+            values.append(F.coalesce(F.nanvl(F.col(bidfloor).cast("double"), F.lit(0.0)), F.lit(0.0)))
         else:
             values.append(F.when(F.col(feature) == F.lit(category), F.lit(1.0)).otherwise(F.lit(0.0)))
-    return F.array(*values)
+    return values
 
 
 def equal_rows_summed(df: DataFrame, features: Column, label: str, weight: str) -> DataFrame:
@@ -65,9 +65,12 @@ class ClickModel:
     bidfloor: str = "bidfloor"
     broadcast_rows: int = BROADCAST_ROWS
 
-    def feature_vector(self) -> Column:
-        """Dense vector of the selected slots in ascending slot order."""
-        return array_to_vector(selected_values(self.selected, self.bidfloor))
+    def probability(self) -> Column:
+        """Click probability of a row, from the fitted coefficients."""
+        z = F.lit(float(self.classifier.intercept))
+        for value, weight in zip(selected_values(self.selected, self.bidfloor), self.classifier.coefficients.toArray().tolist()):
+            z = z + value * F.lit(weight)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
     def keep_seen(self, df: DataFrame) -> DataFrame:
         """Rows whose category values all occur in the training dictionaries."""
@@ -77,9 +80,8 @@ class ClickModel:
     def transform(self, df: DataFrame, skip_unseen: bool = True) -> DataFrame:
         """Add ``probability`` (of a click) and ``prediction`` (1.0 when probability > 0.5)."""
         kept = self.keep_seen(df) if skip_unseen else df
-        scored = self.classifier.transform(kept.withColumn(FEATURES, self.feature_vector()))
-        probability = vector_to_array(F.col("probability")).getItem(1)
-        return scored.select(*df.columns, probability.alias("probability"), F.col("prediction"))
+        scored = kept.select(*df.columns, self.probability().alias("probability"))
+        return scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """``slot, feature, category, coefficient`` per selected slot, plus the intercept row."""
@@ -167,7 +169,7 @@ def fit_click_model(
         tol=tol,
         family="binomial",
     )
-    classifier = lr.fit(equal_rows_summed(train, selected_values(selected), label, weight))
+    classifier = lr.fit(equal_rows_summed(train, F.array(*selected_values(selected)), label, weight))
     return ClickModel(dictionary, layout, selected, classifier, broadcast_rows=broadcast_rows)
 
 

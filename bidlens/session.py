@@ -14,7 +14,7 @@ import tempfile
 import uuid
 import warnings
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -22,6 +22,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARCHIVE = "bidlens_package.zip"
 #: Paths of the intermediate tables written since the innermost open block of ``temporary_tables``.
 _WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
@@ -68,6 +69,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             files.delete(location, True)
 
 
+@contextmanager
+def _shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query in the block as soon as it has ended."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_CONF, before)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint folder for one intermediate table or stream."""
     return f"{checkpoint_root(spark)}/bidlens-{name}-{uuid.uuid4().hex}"
@@ -80,11 +92,23 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     their values across re-reads, and a lost executor re-reads files instead
     of recomputing the plan.
     """
-    path = scratch_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    if (written := _WRITTEN.get()) is not None:
+        written.append(path)
+    with _shuffle_files_removed(spark):
+        df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def materialize_only(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``make`` returns, then remove the intermediate tables that it wrote on the way."""
+    path = scratch_path(spark, name)
     if (written := _WRITTEN.get()) is not None:
         written.append(path)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    with temporary_tables(spark), _shuffle_files_removed(spark):
+        make().write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def share_package(spark: SparkSession) -> None:
