@@ -4,8 +4,8 @@ One hash function serves everything.  A document's sketch is the ``SKETCH``
 smallest hashes of its word shingles.  Documents are compared if they share one
 of the rarest sketch values that any similar pair must share (a prefix filter),
 so passages that occur everywhere never form a list.  The documents on one
-list are gathered around the list's least edited document in blocks of at most
-``BLOCK``; estimates on the union of two sketches thin the blocks out, and full
+list and of similar size are gathered around the list's least edited document,
+in blocks; estimates on the union of two sketches thin the blocks out, and full
 shingle sets confirm every link.  Texts with equal sets are one class, however
 many copies there are.
 """
@@ -14,19 +14,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.llm.groups import connected_components, key_runs
-from bidlens.llm.words import Words, in_runs, mix, window_hashes
-from bidlens.session import materialize
+from bidlens.llm.groups import key_runs
+from bidlens.llm.similar_texts import deal_blocks, linked_components, shingle_sets
+from bidlens.llm.words import in_runs, mix
+from bidlens.session import materialize, materialize_only
 
 SKETCH = 48
-BLOCK = 256
 #: Chance that a pair exactly at the threshold shares fewer sketch values than the filter asks for.
 MISS = 1e-6
 
@@ -39,16 +39,6 @@ def least_shared(k: int, percent: int) -> int:
     return t
 
 
-def shingle_sets(run: Words, words: int) -> list[np.ndarray]:
-    """Sorted distinct shingle hashes of each text; a text with fewer words is one shingle."""
-    hashes, first = run.hashes(lower=True), run.first.tolist()
-    windows = window_hashes(hashes, words)
-    out = []
-    for a, b in zip(first, first[1:]):
-        out.append(np.unique(windows[a : b - words + 1]) if b - a >= words else window_hashes(hashes[a:b], max(b - a, 1)))
-    return out
-
-
 def _sketch(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     salt = np.uint64(0xA24BAED4963EE407)
     for batch in batches:
@@ -94,37 +84,6 @@ def _plausible(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.R
             yield from group.select(["leader", "block", "blocks", "id"]).filter(pa.array(keep)).combine_chunks().to_batches()
 
 
-def _links(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links that join each block's similar texts, by exact comparison of whole shingle sets.
-
-    The first text is compared with all; then only texts outside its component
-    need comparing, since members of one component gain nothing from each other.
-    """
-    for group in key_runs(batches, 2):
-        ids, sets = group.column("id").to_numpy(), []
-        for _, run in in_runs(group.column("text").combine_chunks()):
-            sets += shingle_sets(run, words)
-        sizes = np.array([len(s) for s in sets])
-        own = np.repeat(np.arange(len(sets)), sizes)
-        values, code = np.unique(np.concatenate(sets), return_inverse=True)
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        root, a_ids, b_ids = np.arange(len(sets)), [], []
-        first = int(np.argmax(ids == group.column("leader")[0].as_py()))
-        for a in [first, *(k for k in range(len(sets)) if k != first)]:
-            if a != first and root[a] == root[first]:
-                continue
-            mark = np.zeros(len(values), dtype=bool)
-            mark[code[starts[a] : starts[a + 1]]] = True
-            shared = np.bincount(own[mark[code]], minlength=len(sets))
-            for b in np.flatnonzero(100 * shared >= percent * (sizes + sizes[a] - shared)).tolist():
-                if root[b] != root[a]:
-                    root[root == root[b]] = root[a]
-                    a_ids.append(ids[a])
-                    b_ids.append(ids[b])
-        if a_ids:
-            yield pa.RecordBatch.from_arrays([pa.array(a_ids, pa.int64()), pa.array(b_ids, pa.int64())], ["a", "b"])
-
-
 def _candidate_rows(classes: DataFrame, percent: int) -> DataFrame:
     """``leader, id``: each text beside the least edited text of every list it stands on."""
     entries = classes.select("id", "n", F.explode("sketch").alias("v"))
@@ -139,8 +98,11 @@ def _candidate_rows(classes: DataFrame, percent: int) -> DataFrame:
         .withColumn("own", size - F.size("values"))
         .withColumn("take", (size - need + 1 - F.col("own")).cast("int"))
         .where("take > 0")
-        .select("id", "own", F.explode(F.slice("values", F.lit(1), F.col("take"))).alias("value"))
-        .select("id", "own", F.col("value.v").alias("v"))
+        .select("id", "own", "n", F.explode(F.slice("values", F.lit(1), F.col("take"))).alias("value"))
+        # sizes of similar sets fall in one band or in neighbouring ones, so each text stands on the lists of two bands
+        .withColumn("band", F.floor(F.log("n") / log(100 / min(percent, 99)) + F.lit(1e-9)))
+        .select("id", "own", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("value.v").alias("v"))
+        .select("id", "own", F.xxhash64("v", "band").alias("v"))
     )
     lists = materialize(lists, "lists")
     leaders = (
@@ -152,32 +114,6 @@ def _candidate_rows(classes: DataFrame, percent: int) -> DataFrame:
     return lists.join(leaders, "v").select("leader", "id").distinct()
 
 
-def _blocks(rows: DataFrame) -> DataFrame:
-    """Deal each leader's texts into blocks of about ``BLOCK``; the leader stands in every block."""
-    blocks = rows.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    return rows.join(blocks, "leader").select("leader", F.explode(F.when(F.col("id") == F.col("leader"), every).otherwise(own)).alias("block"), "blocks", "id")
-
-
-def _visits(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """For leaders with several blocks: texts outside the leader's component, beside the members of every block."""
-    labelled = rows.where("blocks > 1").join(components.select(F.col("node").alias("id"), "component"), "id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
-    main = labelled.where("id = leader").select("leader", F.col("component").alias("main")).distinct()
-    labelled = labelled.join(main, "leader").where("id <> leader")
-    outside = labelled.where("component <> main")
-    parts = outside.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    tile = lambda block, part: (F.col(block) * F.col("parts") + F.col(part)).cast("int").alias("block")
-    members = labelled.join(parts, "leader").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    visitors = (
-        outside.join(parts, "leader")
-        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-        .withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    )
-    return members.select("leader", tile("block", "part"), "id").unionByName(visitors.select("leader", tile("to", "part"), "id")).distinct()
-
-
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more, directly or through others.
 
@@ -190,39 +126,31 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     component of a group without any id is null.  Different texts may share an
     id.  Other columns are ignored.
     """
-    # texts are compared by a key of their row, as ids may be null or repeated
-    source = docs.select(F.monotonically_increasing_id().alias("id"), F.col(text).cast("string").alias("text"), F.col(id).cast("long").alias("doc"))
-    source = materialize(source, "rows")
-    sketches = materialize(
-        source.mapInArrow(partial(_sketch, words=words), "id long, doc long, n long, h1 long, h2 long, sketch array<long>"), "sketches"
-    )
-    key = ["h1", "h2", "n"]
-    firsts = sketches.where("n > 0").groupBy(*key).agg(F.min("id").alias("first"), F.min("doc").alias("doc"))
-    classes = materialize(sketches.drop("doc").join(firsts, key).where("id = first").select("id", "n", "sketch"), "classes")
-    rows = _blocks(_candidate_rows(classes, percent)).join(classes.select("id", "sketch"), "id")
-    rows = rows.select("leader", "block", "blocks", "id", "sketch").repartition("leader", "block").sortWithinPartitions("leader", "block")
-    rows = materialize(rows.mapInArrow(partial(_plausible, percent=percent), "leader long, block int, blocks int, id long"), "blocks")
-
-    def links(of: DataFrame) -> DataFrame:
-        texts = of.select("leader", "block", "id").join(source, "id").select("leader", "block", "id", "text")
-        texts = texts.repartition("leader", "block").sortWithinPartitions("leader", "block")
-        return texts.mapInArrow(partial(_links, words=words, percent=percent), "a long, b long")
-
-    found = materialize(links(rows), "links")
-    components = connected_components(found)
-    if not rows.where("blocks > 1").isEmpty():
-        visits = materialize(_visits(rows, components), "visits")
-        components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links(visits)))
-    leaders = components.join(firsts.select(F.col("first").alias("node"), "doc"), "node").groupBy("component").agg(F.min("doc").alias("leader"))
-    leaders = components.join(leaders, "component").select(F.col("node").alias("first"), "leader")
-    groups = firsts.join(leaders, "first", "left").select(*key, F.coalesce("leader", "doc").alias("component"))
-    return (
-        sketches.select("doc", "n", "h1", "h2")
-        .join(groups, key, "left")
-        .select(
-            F.col("doc").alias(id),
-            F.col("n").alias("n_shingles"),
-            F.coalesce("component", "doc").alias("component_id"),
-            F.coalesce(F.coalesce("component", "doc") == F.col("doc"), F.lit(False)).alias("kept"),
+
+    def groups_of_rows() -> DataFrame:
+        # texts are compared by a key of their row, as ids may be null or repeated
+        source = docs.select(F.monotonically_increasing_id().alias("id"), F.col(text).cast("string").alias("text"), F.col(id).cast("long").alias("doc"))
+        source = materialize(source, "rows")
+        sketches = materialize(
+            source.mapInArrow(partial(_sketch, words=words), "id long, doc long, n long, h1 long, h2 long, sketch array<long>"), "sketches"
         )
+        key = ["h1", "h2", "n"]
+        firsts = sketches.where("n > 0").groupBy(*key).agg(F.min("id").alias("first"), F.min("doc").alias("doc"))
+        classes = materialize(sketches.drop("doc").join(firsts, key).where("id = first").select("id", "n", "sketch"), "classes")
+        rows = deal_blocks(_candidate_rows(classes, percent)).join(classes.select("id", "sketch"), "id")
+        rows = rows.select("leader", "block", "blocks", "id", "sketch").repartition("leader", "block").sortWithinPartitions("leader", "block")
+        rows = materialize(rows.mapInArrow(partial(_plausible, percent=percent), "leader long, block int, blocks int, id long"), "blocks")
+
+        components = linked_components(rows, source.select("id", "text"), words, percent)
+        leaders = components.join(firsts.select(F.col("first").alias("node"), "doc"), "node").groupBy("component").agg(F.min("doc").alias("leader"))
+        leaders = components.join(leaders, "component").select(F.col("node").alias("first"), "leader")
+        groups = firsts.join(leaders, "first", "left").select(*key, F.coalesce("leader", "doc").alias("component"))
+        return sketches.select("doc", "n", "h1", "h2").join(groups, key, "left").select("doc", "n", F.coalesce("component", "doc").alias("component"))
+
+    found = materialize_only(docs.sparkSession, "groups", groups_of_rows)
+    return found.select(
+        F.col("doc").alias(id),
+        F.col("n").alias("n_shingles"),
+        F.col("component").alias("component_id"),
+        F.coalesce(F.col("component") == F.col("doc"), F.lit(False)).alias("kept"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bidlens.llm import (
     benchmark_leaks,
     byte_pairs,
+    jaccard_join,
     language,
     near_duplicates,
     page_text,
@@ -45,6 +46,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(_documents(spark, folder), words=2, percent=80)
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents linked by five-word shingles that overlap by 80 percent or more."""
+    return jaccard_join.similar_documents(_documents(spark, folder), words=5, percent=80)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements and verdict of the quality rules for every document."""
     ledger = quality_rules.apply_policy(quality_rules.quality_ledger(_documents(spark, folder)), "v2")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from bidlens.llm import benchmark_leaks, byte_pairs, language, near_duplicates, page_text, perspectives, quality_rules, repeated_passages, token_files, url_lists
+from bidlens.llm import benchmark_leaks, byte_pairs, language, near_duplicates, page_text, perspectives, quality_rules, repeated_passages, similar_texts, token_files, url_lists
 from bidlens.llm.queries import ENGLISH_TOKENIZER, MULTILINGUAL_RANKS, tokenizer_file
 from bidlens.session import share_package
 
@@ -67,7 +67,7 @@ def test_near_duplicates_match_all_pairs(docs, texts):
 
 def test_large_groups_are_compared_across_blocks(docs, texts, monkeypatch):
     whole = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, words=2).collect()}
-    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(similar_texts, "BLOCK", 8)
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, words=2).collect()} == whole
 
 
