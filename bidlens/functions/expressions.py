@@ -155,3 +155,9 @@ def label_to_double(label: Column | str) -> Column:
 def label_text(label: Column | str) -> Column:
     """Boolean label as the text 'true' or 'false'; null stays null."""
     return _col(label).cast("string")
+
+
+def received_seconds(timestamp: Column | str) -> Column:
+    """Epoch seconds of an event time that some senders give in milliseconds: values from 100,000,000,000 up."""
+    t = F.col(timestamp) if isinstance(timestamp, str) else timestamp
+    return F.when(t >= 100_000_000_000, F.floor(t / 1000)).otherwise(t)

@@ -15,10 +15,14 @@ from bidlens.functions.expressions import null_if_empty
 from bidlens.operators.cleaning import clean_impressions, fill_categories
 from bidlens.operators.indexing import export_indexed
 from bidlens.operators.metrics import evaluation
+from bidlens.operators.model import fit_click_model
+from bidlens.operators.sampling import keyed_holdout
 from bidlens.operators.scoring import format_predictions, score_with_weights
+from bidlens.plans.evaluation import every_prediction
 from bidlens.plans.prepare import model_ready
 from bidlens.plans.training import predict, split_and_fit
 from bidlens.schema import EXPORT_COLUMNS
+from bidlens.session import materialize
 from bidlens.sources.files import load_table, read_csv, require_new_folder, write_csv
 
 
@@ -70,6 +74,16 @@ def run_train_and_predict(
     return result
 
 
+def run_predict_every_impression(spark: SparkSession, train_path: str, score_path: str, out_dir: str) -> DataFrame:
+    """Train on ``train_path`` and write a prediction with its id for every impression of ``score_path``."""
+    require_new_folder(spark, out_dir)
+    train = materialize(model_ready(clean_impressions(load_table(spark, train_path))), "training")
+    model = fit_click_model(train.where(~keyed_holdout("impid")))
+    predictions = every_prediction(model, fill_categories(clean_impressions(load_table(spark, score_path))))
+    write_csv(predictions, out_dir)
+    return predictions
+
+
 def run_score_with_weights(spark: SparkSession, score_path: str, weights_path: str, out_dir: str) -> DataFrame:
     """Score impressions with a stored coefficient table (Parquet) and write them in the prediction file layout."""
     require_new_folder(spark, out_dir)

@@ -27,7 +27,7 @@ from bidlens.operators.features import (
     select_fpr,
     select_top,
 )
-from bidlens.operators.indexing import BROADCAST_ROWS, fit_category_index, keep_seen
+from bidlens.operators.indexing import BROADCAST_ROWS, apply_category_index, fit_category_index, keep_seen
 from bidlens.schema import CATEGORY_COLUMNS, WEIGHT_COLUMN
 
 FEATURES = "selectedFeatures"
@@ -77,6 +77,12 @@ class ClickModel:
         total = sum(self.layout.sizes.values())
         return keep_seen(df, self.dictionary, self.layout.columns, total, self.broadcast_rows)
 
+    def mark_seen(self, df: DataFrame) -> DataFrame:
+        """Add ``_seen_<col>`` per category column: whether the training dictionaries have the row's value."""
+        cols = self.layout.columns
+        marked = apply_category_index(df, self.dictionary, cols, skip_unseen=False, sizes=self.layout.sizes, suffix="_number", broadcast_rows=self.broadcast_rows)
+        return marked.select(*df.columns, *[F.col(f"{c}_number").isNotNull().alias(f"_seen_{c}") for c in cols])
+
     def transform(self, df: DataFrame, skip_unseen: bool = True) -> DataFrame:
         """Add ``probability`` (of a click) and ``prediction`` (1.0 when probability > 0.5)."""
         kept = self.keep_seen(df) if skip_unseen else df
@@ -108,6 +114,22 @@ def fit_dictionary(train: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS, lab
     return fit_category_index(train, cols, positive=positive)
 
 
+def fitted_layout(train: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS, label: str = "label") -> tuple[DataFrame, SlotLayout]:
+    """The training dictionaries and where their slots lie; raises ValueError unless both label classes occur."""
+    dictionary = fit_dictionary(train, cols, label)
+    # One small row per category column: its number of values, rows and positives.
+    summary = dictionary.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("rows").alias("n"), F.sum("positives").alias("p")
+    ).collect()
+    n = max((r["n"] for r in summary), default=0)
+    p = max((r["p"] for r in summary), default=0)
+    if n == 0:
+        raise ValueError("the training table is empty")
+    if p in (0, n):
+        raise ValueError("the training table holds a single label class; the classifier needs both")
+    return dictionary, layout_from({r["column_name"]: r["k"] for r in summary}, cols)
+
+
 def select_slots(
     train: DataFrame,
     dictionary: DataFrame,
@@ -142,18 +164,7 @@ def fit_click_model(
     ``train`` is a model-ready table (categories without nulls, numeric
     ``label``, ``classWeightCol``); persist it first, the fit reads it several times.
     """
-    dictionary = fit_dictionary(train, cols, label)
-    # One small row per category column: its number of values, rows and positives.
-    summary = dictionary.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("k"), F.sum("rows").alias("n"), F.sum("positives").alias("p")
-    ).collect()
-    layout = layout_from({r["column_name"]: r["k"] for r in summary}, cols)
-    n = max((r["n"] for r in summary), default=0)
-    p = max((r["p"] for r in summary), default=0)
-    if n == 0:
-        raise ValueError("the training table is empty")
-    if p in (0, n):
-        raise ValueError("the training table holds a single label class; the classifier needs both")
+    dictionary, layout = fitted_layout(train, cols, label)
     selected = select_slots(train, dictionary, layout, selector, num_features, fpr, label)
     if not selected:
         raise ValueError("no feature slot was selected")

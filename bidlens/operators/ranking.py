@@ -13,7 +13,7 @@ The result is a projection over the pinned rows, cheap to read many times.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.session import materialize
@@ -61,3 +61,28 @@ def number_within_groups(df: DataFrame, group_col: str, order: list[Column], out
     numbered = pinned.join(F.broadcast(parts), "_part").join(F.broadcast(groups), group_col)
     index = (F.col("_rid") + F.col("_shift") - F.col("_start")).cast("double")
     return numbered.select(*df.columns, index.alias(out_col))
+
+
+def running_totals(df: DataFrame, values: list[str], order: list[Column], group: str | None = None) -> DataFrame:
+    """Add ``before_<value>``: the sum of each value over the rows that come earlier in ``order``, per ``group`` if given.
+
+    ``order`` must tell the rows of a group apart, and groups must not be null.
+    Rows are dealt to tasks by ranges of (group, order), so a large group, or a
+    whole table without groups, is spread over many tasks.  Each task sums its
+    own range; the totals of earlier ranges, at most two rows per task, are added.
+    """
+    name = group or "_all"
+    rows = df if group else df.withColumn(name, F.lit(0))
+    dealt = rows.repartitionByRange(F.col(name), *order).withColumn("_part", F.spark_partition_id())
+    # Pin the ranges: the totals and the rows must come from one and the same run.
+    pinned = materialize(dealt, "ranges")
+    ends = pinned.groupBy("_part").agg(F.min(name).alias("_first"), F.max(name).alias("_last"))
+    # only a range's first and last group can go on in another range
+    open_groups = pinned.join(F.broadcast(ends), "_part").where((F.col(name) == F.col("_first")) | (F.col(name) == F.col("_last")))
+    totals = open_groups.groupBy("_part", name).agg(*[F.sum(v).alias(v) for v in values])
+    earlier = Window.partitionBy(name).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", name, *[F.sum(v).over(earlier).alias(f"_past_{v}") for v in values])
+    inside = Window.partitionBy("_part", name).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = pinned.join(F.broadcast(offsets), ["_part", name], "left")
+    before = [(F.coalesce(F.sum(v).over(inside), F.lit(0)) + F.coalesce(f"_past_{v}", F.lit(0))).alias(f"before_{v}") for v in values]
+    return placed.select(*df.columns, *before)

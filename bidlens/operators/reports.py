@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidlens.functions.expressions import EMPTY_INTERESTS, NO_INTEREST, valid_double
+from bidlens.functions.expressions import EMPTY_INTERESTS, NO_INTEREST, label_flag, received_seconds, valid_double
 from bidlens.operators.indexing import category_entries
+from bidlens.operators.ranking import running_totals
 
 
 def _rate(positives: str = "positives", rows: str = "rows") -> Column:
@@ -123,3 +124,19 @@ def share_drift(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataF
         F.coalesce("train_share", F.lit(0.0)).alias("train_share"),
         F.coalesce("score_share", F.lit(0.0)).alias("score_share"),
     )
+
+
+def click_rate_by_exposure(df: DataFrame) -> DataFrame:
+    """``exposure, impressions, clicks, rate``: how clicks depend on the impressions that a user had seen before.
+
+    An impression is a distinct pair of ``user`` and ``impid``, at the earliest
+    time of its rows, and clicked if any of them is.  Its exposure is one more
+    than the user's impressions at earlier times.  Rows without a user or a
+    time are left out.  A very active user is spread over many tasks.
+    """
+    rows = df.where("user is not null and timestamp is not null")
+    seen = rows.groupBy("user", "impid").agg(F.min(received_seconds("timestamp")).alias("time"), F.max(label_flag("label")).alias("clicked"))
+    moments = seen.groupBy("user", "time").agg(F.count("*").alias("impressions"), F.count_if("clicked").alias("clicks"))
+    placed = running_totals(moments, ["impressions"], [F.col("time")], "user")
+    by_exposure = placed.groupBy((F.col("before_impressions") + 1).alias("exposure")).agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    return by_exposure.withColumn("rate", F.col("clicks") / F.col("impressions"))

@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def key_hash(key: Column | str) -> Column:
+    """The first 8 hex digits of MD5(key) as a number; null for a null key."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.conv(F.substring(F.md5(key.cast("string")), 1, 8), 16, 10).cast("bigint")
+
+
 def keyed_holdout(key: Column | str, buckets: int = 10) -> Column:
-    """True for the holdout bucket: the first 8 hex digits of MD5(key) modulo ``buckets`` is 0.
+    """True for the holdout bucket: the key's hash modulo ``buckets`` is 0.
 
     The side depends only on the key, not on partitioning or row order.
     """
-    key = F.col(key) if isinstance(key, str) else key
-    bucket = F.pmod(F.conv(F.substring(F.md5(key.cast("string")), 1, 8), 16, 10).cast("bigint"), F.lit(buckets))
+    bucket = F.pmod(key_hash(key), F.lit(buckets))
     return F.coalesce(bucket == 0, F.lit(False))
 
 

@@ -15,7 +15,9 @@ from bidlens.functions.expressions import (
 )
 from bidlens.operators.cleaning import drop_unused, fill_categories, impute_mode, most_common
 from bidlens.plans import prepare
+from bidlens.session import scratch_path
 from bidlens.sources.json_lines import quarantine_lines
+from bidlens.sources.merged_table import merge_lines, read_merged
 
 
 def clean_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +105,19 @@ def parse_training_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received lines that are not JSON objects, unchanged."""
     return quarantine_lines(prepare.json_lines(spark, data_dir)).select("line_id", "received_at", "line")
+
+
+def merge_received_impressions(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the received JSON lines into a lasting table, and return its impressions.
+
+    Without ``table`` a new one is made.  The lines come in two runs, those
+    received in the first half of the time first, as two deliveries would.
+    """
+    table = table or scratch_path(spark, "impressions")
+    lines = prepare.json_lines(spark, data_dir)
+    day = F.unix_date(F.col("received_at").cast("date"))
+    middle = lines.agg(((F.min(day) + F.max(day)) / 2).alias("day")).first()["day"]
+    early = F.coalesce(day <= F.lit(middle), F.lit(False))
+    for delivery in (lines.where(early), lines.where(~early)):
+        merge_lines(spark, delivery, table)
+    return read_merged(spark, table)

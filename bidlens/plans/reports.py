@@ -178,3 +178,8 @@ def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
     raw = prepare.raw_training(spark, data_dir)
     text = [f.name for f in raw.schema.fields if f.dataType.simpleString() == "string"]
     return K.column_cardinality(raw, text)
+
+
+def click_rate_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click rate by how many impressions a user had seen before."""
+    return R.click_rate_by_exposure(prepare.raw_training(spark, data_dir))

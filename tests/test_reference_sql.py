@@ -8,13 +8,13 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from bidlens.plans import cleaning, export, reports, scoring, training
+from bidlens.plans import cleaning, evaluation, export, reports, scoring, training
 from tests.compare import same_rows
 from tests.conftest import data_root
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "bidlens" / "plans"
 TABLES = ("train_impressions", "train_json_lines", "score_impressions", "export_rows", "scoring_weights")
-PLANS = (cleaning, export, reports, scoring, training)
+PLANS = (cleaning, evaluation, export, reports, scoring, training)
 
 
 def _query(name: str):
