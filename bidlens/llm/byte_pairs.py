@@ -24,8 +24,9 @@ from bidlens.llm.word_ids import WordIds
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct pieces whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Distinct pieces whose ids a worker remembers, and the longest of them in characters.
+REMEMBERED = 200_000
+REMEMBERED_LENGTH = 64
 #: Above every rank: no merge.
 _NEVER = 1 << 60
 
@@ -46,10 +47,10 @@ class PrefixEncoder:
         for token, rank in ranks.items():
             self.matches.add_word(token.decode("latin-1"), (rank, len(token)))
         self.matches.make_automaton()
-        self.follows = lru_cache(1 << 20)(self._follows)
-        self.whole = lru_cache(1 << 18)(lambda rank: len(self._merge(self.tokens[rank])) == 1)
-        self.ends = lru_cache(1 << 18)(lambda rank: self._chain(rank, -1))
-        self.starts = lru_cache(1 << 18)(lambda rank: self._chain(rank, 0))
+        self.follows = lru_cache(1 << 19)(self._follows)
+        self.whole = lru_cache(1 << 16)(lambda rank: len(self._merge(self.tokens[rank])) == 1)
+        self.ends = lru_cache(1 << 15)(lambda rank: self._chain(rank, -1))
+        self.starts = lru_cache(1 << 15)(lambda rank: self._chain(rank, 0))
 
     def _merge(self, piece: bytes, least: int = 1) -> list[bytes]:
         """Merge a short piece's lowest-ranked neighbours first, down to ``least`` parts at most."""
@@ -121,10 +122,15 @@ class TextEncoder(WordIds):
         pieces, memory = self.pieces.findall(text), self.memory
         if len(memory) > REMEMBERED:
             memory.clear()
+        out = []
         for piece in pieces:
-            if piece not in memory:
-                memory[piece] = self.encoder.encode(piece.encode())
-        return np.fromiter(chain.from_iterable(map(memory.__getitem__, pieces)), dtype=np.uint32)
+            ids = memory.get(piece)
+            if ids is None:
+                ids = self.encoder.encode(piece.encode())
+                if len(piece) <= REMEMBERED_LENGTH:
+                    memory[piece] = ids
+            out.append(ids)
+        return np.fromiter(chain.from_iterable(out), dtype=np.uint32)
 
 
 class TokenBytes:
@@ -140,14 +146,18 @@ class TokenBytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-@lru_cache(2)
-def _coders(shared) -> tuple[TextEncoder, TokenBytes]:
-    ranks = shared.value
-    return TextEncoder(ranks), TokenBytes(ranks)
+@lru_cache(1)
+def _encoder(shared) -> TextEncoder:
+    return TextEncoder(shared.value)
+
+
+@lru_cache(1)
+def _decoder(shared) -> TokenBytes:
+    return TokenBytes(shared.value)
 
 
 def _encode(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    encoder = _coders(shared)[0]
+    encoder = _encoder(shared)
     for batch in batches:
         for k, ids, at in encoder.encode_runs(batch.column(1)):
             codes = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer((4 * at).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
@@ -155,7 +165,7 @@ def _encode(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
 
 
 def _digest(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    coder = _coders(shared)[1]
+    coder = _decoder(shared)
     for batch in batches:
         ids = batch.column(1).to_pylist()
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), batch.column(1), pa.array([coder.decode(x) for x in ids], pa.binary())], ["row", "n_tokens", "ids", "decoded"])

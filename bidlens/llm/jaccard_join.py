@@ -115,7 +115,7 @@ def _candidates(sets: DataFrame, firsts: DataFrame, percent: int) -> DataFrame:
     """``leader, id``: each set beside the leader of every list it stands on."""
     tokens = sets.select("id", F.explode("prefix").alias("v"))
     repeated = tokens.groupBy("v").agg(F.count("*").alias("freq")).where("freq > 1")
-    shared = tokens.join(repeated, "v").groupBy("id").agg(F.collect_list(F.struct("v", "freq")).alias("shared"))
+    shared = tokens.join(repeated.hint("merge"), "v").groupBy("id").agg(F.collect_list(F.struct("v", "freq")).alias("shared"))
     sizes = sets.select("id", "n", F.size("prefix").alias("length")).join(firsts.select(F.col("first").alias("id")), "id")
     allowed = F.col("n") - F.ceil(F.col("n") * percent / 100)
     shared = (

@@ -92,7 +92,7 @@ def _candidate_rows(classes: DataFrame, percent: int) -> DataFrame:
     exact = F.ceil(F.col("n") * percent / 100)
     need = F.when(F.col("n") * 100 <= SKETCH * percent, exact).otherwise(F.least(exact, F.lit(least_shared(SKETCH, percent))))
     lists = (
-        entries.join(repeated, "v")
+        entries.join(repeated.hint("merge"), "v")
         .groupBy("id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("freq", "v"))).alias("values"))
         .withColumn("own", size - F.size("values"))
@@ -136,8 +136,8 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         )
         key = ["h1", "h2", "n"]
         firsts = sketches.where("n > 0").groupBy(*key).agg(F.min("id").alias("first"), F.min("doc").alias("doc"))
-        classes = materialize(sketches.drop("doc").join(firsts, key).where("id = first").select("id", "n", "sketch"), "classes")
-        rows = deal_blocks(_candidate_rows(classes, percent)).join(classes.select("id", "sketch"), "id")
+        classes = materialize(sketches.drop("doc").join(firsts.hint("merge"), key).where("id = first").select("id", "n", "sketch"), "classes")
+        rows = deal_blocks(_candidate_rows(classes, percent)).join(classes.select("id", "sketch").hint("merge"), "id")
         rows = rows.select("leader", "block", "blocks", "id", "sketch").repartition("leader", "block").sortWithinPartitions("leader", "block")
         rows = materialize(rows.mapInArrow(partial(_plausible, percent=percent), "leader long, block int, blocks int, id long"), "blocks")
 

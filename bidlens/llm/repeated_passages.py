@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidlens.llm.words import in_runs, mix, text_buffers, window_hashes
-from bidlens.session import materialize
+from bidlens.session import discard, materialize, materialize_only
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -136,7 +136,7 @@ def repeated_windows(docs: DataFrame, id: str = "doc_id", text: str = "text", wi
         seeds = state.select("row", "text", "alive").mapInArrow(
             partial(_seeds, length=length, window=window, first=first), f"row {kind}, whole long, seeds array<long>, counts array<long>"
         )
-        seeds = materialize(seeds.where(F.size("seeds") > 0), "seeds")
+        seeds = seeds_table = materialize(seeds.where(F.size("seeds") > 0), "seeds")
         if first:
             # equal texts: the first stands for all in later levels, where its windows count twice
             equal = seeds.groupBy("whole").agg(F.min("row").alias("stands"), F.count("*").alias("c")).where("c > 1")
@@ -148,10 +148,14 @@ def repeated_windows(docs: DataFrame, id: str = "doc_id", text: str = "text", wi
         by_row = each.select("row", "seed").join(repeated, "seed").groupBy("row").agg(F.collect_list("seed").alias("repeated"))
         if first:
             by_row = by_row.join(copies.where("row <> stands").select("row"), "row", "left_anti")
+        before = state
         state = materialize(
             state.join(by_row, "row").select("row", "text", "alive", "repeated").mapInArrow(partial(_survivors, length=length, window=window), f"row {kind}, text string, alive {_SPANS}"),
             "stretches",
         )
+        discard(seeds_table)
+        if not first:
+            discard(before)
     # a copy shares the stretches of the text that stands for it
     copied = copies.where("row <> stands").join(state.select(F.col("row").alias("stands"), "alive"), "stands").select("row", "alive")
     return state.select("row", "alive").unionByName(copied).withColumnRenamed("row", id)
@@ -187,7 +191,8 @@ def _cut_all(docs: DataFrame, text: str, window: int, carry: list[str]) -> DataF
     """
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).cast("string").alias("text"), F.struct(*carry).alias("rest"))
     source = materialize(source, "rows")
-    joined = source.join(repeated_windows(source, "row", "text", window), "row", "left").select("row", "text", "alive", "rest")
+    spans = materialize_only(docs.sparkSession, "spans", lambda: repeated_windows(source, "row", "text", window))
+    joined = source.join(spans, "row", "left").select("row", "text", "alive", "rest")
     schema = f"row long, text string, n_words long, n_removed long, rest {dict(source.dtypes)['rest']}"
     return joined.mapInArrow(partial(_cut, window=window), schema)
 

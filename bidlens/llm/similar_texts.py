@@ -98,7 +98,7 @@ def linked_components(rows: DataFrame, texts: DataFrame, words: int, percent: in
     """
 
     def links(of: DataFrame) -> DataFrame:
-        blocks = of.select("leader", "block", "id").join(texts, "id").select("leader", "block", "id", "text")
+        blocks = of.select("leader", "block", "id").join(texts.hint("merge"), "id").select("leader", "block", "id", "text")
         blocks = blocks.repartition("leader", "block").sortWithinPartitions("leader", "block")
         return blocks.mapInArrow(partial(_links, words=words, percent=percent), "a long, b long")
 

@@ -2,8 +2,8 @@
 
 Byte-level vocabularies split a text before every single space, so a word and
 the space before it have the same ids wherever they stand.  Arrow finds the
-distinct words, the encoder sees them joined in one text, and NumPy puts the
-ids back in the order of the texts.
+distinct words, the encoder sees the new ones joined in one text, and NumPy puts
+the ids back in the order of the texts.
 """
 
 from __future__ import annotations
@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 from bidlens.llm.words import text_buffers
 
 #: Bytes of text in one run (or one longer text); bounds the memory for its words and ids.
-RUN_BYTES = 16 << 20
+RUN_BYTES = 4 << 20
 #: Distinct words that are encoded in one call.
 JOINED_WORDS = 2_000
+#: Bytes of words and their ids that a worker remembers from one run to the next.
+REMEMBERED_BYTES = 32 << 20
 #: Unicode white space.
 WHITE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -31,6 +33,9 @@ class WordIds:
     """
 
     spaced: np.ndarray
+    #: Words encoded before, and their ids one after another with how many each has.
+    words: pa.Array = pa.array([], pa.string())
+    ids: tuple[np.ndarray, np.ndarray] = (np.zeros(0, dtype=np.uint32), np.zeros(0, dtype=np.int64))
 
     def direct(self, text: str) -> np.ndarray:
         """Ids of one whole text."""
@@ -47,6 +52,22 @@ class WordIds:
             out.append((ids, np.diff(at, append=len(ids))) if len(at) == len(part) else _joined([self.direct(f" {word}") for word in part]))
         return out
 
+    def _remembered(self, words: pa.Array) -> np.ndarray:
+        """Places of distinct words among those encoded so far, which the new ones join."""
+        if self.words.nbytes + self.ids[0].nbytes + self.ids[1].nbytes > REMEMBERED_BYTES:
+            self.words, self.ids = WordIds.words, WordIds.ids
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null())
+        if len(new):
+            parts = [self.ids, *self._after_spaces(new.to_pylist())]
+            self.ids = tuple(np.concatenate(column) for column in zip(*parts))
+            self.words = pa.concat_arrays([self.words, new])
+        at = at.to_numpy(zero_copy_only=False)
+        missing = np.isnan(at) if at.dtype.kind == "f" else np.zeros(len(at), dtype=bool)
+        places = np.where(missing, 0, at).astype(np.int64)
+        places[missing] = np.arange(len(self.words) - len(new), len(self.words))
+        return places
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the ``len(texts) + 1`` positions where texts begin and end."""
         n, body = len(texts), pc.utf8_rtrim(texts, characters=WHITE)
@@ -62,12 +83,13 @@ class WordIds:
         for i in np.flatnonzero(pc.and_(pc.invert(whole), pc.not_equal(texts, body)).to_numpy(zero_copy_only=False)).tolist():
             tails[i] = texts[i].as_py()[len(body[i].as_py()) :]
         ends = {tail: self.direct(tail) for tail in set(tails)}
-        parts = [*self._after_spaces(distinct.dictionary.to_pylist()), _joined([self.direct(head) for head in heads]), _joined([ends[tail] for tail in tails])]
+        places = self._remembered(distinct.dictionary)
+        parts = [self.ids, _joined([self.direct(head) for head in heads]), _joined([ends[tail] for tail in tails])]
         ids, counts = (np.concatenate(column) for column in zip(*parts))
         # each text is its head, its words and its tail, as numbers of parts
-        each, known = np.arange(n), len(distinct.dictionary)
+        each, known = np.arange(n), len(self.words)
         part = np.empty(len(flat) + n, dtype=np.int64)
-        part[(np.arange(len(flat)) + np.repeat(each, np.diff(first)))[inner]] = distinct.indices.to_numpy()
+        part[(np.arange(len(flat)) + np.repeat(each, np.diff(first)))[inner]] = places[distinct.indices.to_numpy()]
         part[first[:-1] + each], part[first[1:] + each] = known + each, known + n + each
         size, begin = counts[part], (np.cumsum(counts) - counts)[part]
         stop = np.cumsum(size)

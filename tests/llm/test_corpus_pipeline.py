@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from bidlens.llm import byte_pairs
+from bidlens.llm.queries import MULTILINGUAL_RANKS, tokenizer_file
 from tests.llm.test_text_operators import prose
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars int"
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars int, row string"
 
 
 def table(spark, rows):
-    return spark.createDataFrame([(k, text, "en", "web", len(text)) for k, text in rows], COLUMNS).repartition(3)
+    return spark.createDataFrame([(k, text, "en", "web", len(text), f"own {k}") for k, text in rows], COLUMNS).repartition(3)
 
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark, scratch_dir):
@@ -38,3 +40,25 @@ def test_only_the_rows_with_a_benchmark_copy_go(spark, scratch_dir):
     docs = table(spark, [(1, f"{prose(22, 40)} {item}"), (1, clean), (None, f"{prose(23, 40)} {item}"), (None, clean)])
     left = corpus_pipeline.drop_benchmark_copies(spark, docs, scratch_dir)
     assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(1, clean), (None, clean)])
+
+
+def test_stages_follow_one_another_on_whole_texts(spark, data_dir):
+    """Every stage keeps its columns, and the ids of the last one decode to the texts before it."""
+    docs, sizes = spark.read.parquet(f"{data_dir}/documents.parquet"), []
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, data_dir)
+        assert docs.columns == columns
+        sizes.append(docs.count())
+    assert sizes == sorted(sizes, reverse=True) and sizes[-1] > 0
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    ranks = byte_pairs.shared_ranks(spark, tokenizer_file(MULTILINGUAL_RANKS))
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
+    assert {r.doc_id: r.decoded.decode() for r in byte_pairs.decode_ids(encoded, ranks).collect()} == texts
+    assert corpus_pipeline.run(spark, data_dir).count() == sizes[-1]
+
+
+def test_empty_corpus_passes_through(spark, data_dir, scratch_dir):
+    spark.read.parquet(f"{data_dir}/documents.parquet").limit(0).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.read.parquet(f"{data_dir}/benchmark.parquet").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).collect() == []
