@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,10 @@ _SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled
 _ARCHIVE = "bidlens_package.zip"
 #: Paths of the intermediate tables written since the innermost open block of ``temporary_tables``.
 _WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+#: Where each intermediate table lies.
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+#: The last tables that :func:`materialize_in_turn` wrote.
+_IN_TURN: list[DataFrame] = []
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -98,7 +103,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
         written.append(path)
     with _shuffle_files_removed(spark):
         df.write.parquet(path)
-    return spark.read.parquet(path)
+    return _read_back(spark, path)
+
+
+def _read_back(spark: SparkSession, path: str) -> DataFrame:
+    table = spark.read.parquet(path)
+    _PATHS[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of an intermediate table; nothing may read it any more."""
+    path = _PATHS.pop(table)
+    files, location = _file_system(table.sparkSession, path)
+    files.delete(location, True)
 
 
 def materialize_only(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
@@ -108,7 +126,22 @@ def materialize_only(spark: SparkSession, name: str, make: Callable[[], DataFram
         written.append(path)
     with temporary_tables(spark), _shuffle_files_removed(spark):
         make().write.parquet(path)
-    return spark.read.parquet(path)
+    return _read_back(spark, path)
+
+
+def materialize_in_turn(spark: SparkSession, name: str, source: DataFrame, make: Callable[[], DataFrame]) -> DataFrame:
+    """As :func:`materialize_only`, for steps that follow one another, each on the written result of the one before.
+
+    Results of earlier steps are removed first, except those that ``source`` reads.
+    """
+    in_use = source.inputFiles()
+    for table in list(_IN_TURN):
+        if not any(_PATHS[table] in file for file in in_use):
+            _IN_TURN.remove(table)
+            discard(table)
+    result = materialize_only(spark, name, make)
+    _IN_TURN.append(result)
+    return result
 
 
 def share_package(spark: SparkSession) -> None:
