@@ -1,8 +1,8 @@
 """Benchmark items inside training documents, edited copies included.
 
-Each item's rarest word n-grams in the corpus are its seeds: as many as it
-takes for one to survive in any copy with up to ``EDITED`` of its words changed.
-Passages around seeds join the items by seed, and Smith-Waterman alignments of
+Each item's rarest word pairs in the corpus are its seeds: as many as it takes
+for ``HITS`` of them to survive in any copy whose changed words leave it the least
+score.  Passages around seeds join the items by seed, and Smith-Waterman alignments of
 words find every copy near an item's own seeds.
 """
 
@@ -20,8 +20,9 @@ from pyspark.sql.window import Window
 from bidlens.llm.words import PUNCTUATION, in_runs, window_hashes
 from bidlens.session import materialize
 
-GRAM = 3
-EDITED = 0.2
+GRAM = 2
+#: Seeds of an item that a copy holds at least (fewer for items that have no more to give).
+HITS = 3
 #: N-grams of the benchmark that are sent to all workers as a filter; a larger benchmark is met by the join alone.
 FILTERED_GRAMS = 2_000_000
 
@@ -61,8 +62,8 @@ def _counts(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], ["gram", "n"])
 
 
-def _passages(batches: Iterable[pa.RecordBatch], shared, reach: int) -> Iterator[pa.RecordBatch]:
-    """Stretches of each text around seeds, with ``reach`` words on either side."""
+def _passages(batches: Iterable[pa.RecordBatch], shared, reach: int, hits_needed: int) -> Iterator[pa.RecordBatch]:
+    """Stretches of each text around ``hits_needed`` seeds or more, with ``reach`` words on either side."""
     for batch in batches:
         for k, run in in_runs(batch.column(1), PUNCTUATION):
             hashes = run.hashes(lower=True)
@@ -76,12 +77,15 @@ def _passages(batches: Iterable[pa.RecordBatch], shared, reach: int) -> Iterator
                 # passages of a text don't overlap, so none sees a part of another's copy
                 cuts = np.flatnonzero((np.diff(hits) > 2 * reach + GRAM) | (np.diff(owner) > 0)) + 1
                 for group in np.split(np.arange(len(hits)), cuts):
+                    seen = np.unique(all_grams[hits[group]])
+                    if len(seen) < hits_needed:
+                        continue
                     i = owner[group[0]]
                     begin, end = max(run.first[i], hits[group[0]] - reach), min(run.first[i + 1], hits[group[-1]] + GRAM + reach)
                     rows.append(k + i)
                     starts.append(begin - run.first[i])
                     words.append(hashes[begin:end].view(np.int64))
-                    grams.append(np.unique(all_grams[hits[group]]).view(np.int64))
+                    grams.append(seen.view(np.int64))
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), pa.array(starts, pa.int64()), pa.array(words, pa.list_(pa.int64())), pa.array(grams, pa.list_(pa.int64()))],
@@ -164,10 +168,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
     """``id, item_id, score, start_word, end_word`` for each copy of an item in a document.
 
     Words are runs of letters and digits, A-Z as a-z.  ``score`` is the
-    alignment's share of a full match and at least ``least``.  Copies of one item
-    in a document don't overlap.  Items that are
-    null or have fewer than three words match nothing, nor do null texts.
-    Repeated items and documents give a row each.
+    alignment's share of a full match and at least ``least`` (0.5 or more): a third
+    of the item's words may be changed, or half of it missing.  Only copies that
+    are torn apart by inserted words, so that hardly two words stay together, can
+    be missed.  Copies of one item in a document don't overlap.  Items that are
+    null or have a single word match nothing, nor do null texts.  Repeated items
+    and documents give a row each, and other columns are ignored.
     """
     spark = docs.sparkSession
     tests = items.select(F.col(item_id).alias("item"), F.col(item_text).cast("string").alias("text"))
@@ -182,24 +188,27 @@ def find_leaks(docs: DataFrame, items: DataFrame, id: str = "doc_id", text: str
 
     counts = source.select("text").mapInArrow(partial(_counts, shared=filter_for(grams)), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("copy").orderBy(F.coalesce("n", F.lit(0)), "gram"))
-    survive = F.size("grams") - GRAM * F.floor(EDITED * F.size("item_words"))
+    # a changed word costs a match and a point more, three quarters of what a full match has per two words
+    survive = F.greatest(F.size("grams") - GRAM * F.floor((1 - least) * 2 / 3 * F.size("item_words") + F.lit(1e-9)), F.lit(1))
+    hits = F.least(survive, F.lit(HITS)).cast("int").alias("hits")
     seeds = (
-        tests.select("copy", "item", "item_words", (F.size("grams") - F.greatest(survive, F.lit(1)) + 1).alias("take"), F.explode("grams").alias("gram"))
+        tests.select("copy", "item", "item_words", hits, (F.size("grams") - survive + hits).alias("take"), F.explode("grams").alias("gram"))
         .join(counts, "gram", "left")
         .withColumn("rank", rank)
         .where("rank <= take")
-        .select("copy", "item", "item_words", "gram")
+        .select("copy", "item", "item_words", "hits", "gram")
     )
     seeds = materialize(seeds, "seeds")
-    reach = longest_copy(seeds.agg(F.max(F.size("item_words"))).first()[0] or 0, least)
+    longest, fewest = seeds.agg(F.max(F.size("item_words")), F.min("hits")).first()
+    reach = longest_copy(longest or 0, least)
     kind = dict(source.dtypes)["row"]
     passages = source.mapInArrow(
-        partial(_passages, shared=filter_for(seeds.select("gram").distinct()), reach=reach), f"row {kind}, start long, words array<long>, grams array<long>"
+        partial(_passages, shared=filter_for(seeds.select("gram").distinct()), reach=reach, hits_needed=fewest or 1), f"row {kind}, start long, words array<long>, grams array<long>"
     )
     passages = materialize(passages.withColumn("passage", F.monotonically_increasing_id()), "passages")
     shared = passages.select("passage", F.explode("grams").alias("gram")).join(seeds.select("copy", "gram"), "gram")
     pairs = shared.groupBy("passage", "copy").agg(F.collect_list("gram").alias("seeds"))
-    both = pairs.join(passages.drop("grams"), "passage").join(seeds.select("copy", "item", "item_words").dropDuplicates(["copy"]), "copy")
+    both = pairs.join(passages.drop("grams"), "passage").join(seeds.select("copy", "item", "item_words", "hits").dropDuplicates(["copy"]), "copy").where("size(seeds) >= hits")
     aligned = both.select("row", "item", "start", "words", "item_words", "seeds").mapInArrow(
         partial(_align, least=least), f"row {kind}, item {item_kind}, score double, start_word long, end_word long"
     )

@@ -7,19 +7,19 @@ letters down to one.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LONGEST = 4
 #: Distinct words whose scores a worker remembers.
 REMEMBERED = 400_000
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = regex.compile(r"\p{L}+")
 
 
 def _piece(word: Column, n: int) -> Callable[[Column], Column]:
