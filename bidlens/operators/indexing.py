@@ -104,6 +104,11 @@ def _hot_threshold(lookup: DataFrame) -> int:
     return max(int((per_column or 0) // max(partitions, 1)), 1)
 
 
+def _key_bytes(lookup: DataFrame) -> int:
+    """Bytes that the whole lookup takes in memory, about."""
+    return lookup.agg(F.sum(F.octet_length("_key") + 32).alias("bytes")).first()["bytes"] or 0
+
+
 def _small_columns(lookup: DataFrame, broadcast_rows: int) -> set[str]:
     """Columns whose entries may be broadcast, by number and by the bytes of their keys."""
     sizes = lookup.groupBy("_col").agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("_key") + 32).alias("bytes")).collect()
@@ -152,13 +157,13 @@ def join_entries(
 
     ``outputs[c]`` maps a lookup value column to the name it takes for column
     ``c``.  The lookup is broadcast when its row count is within
-    ``broadcast_rows``.  Otherwise a lookup that knows its entries' row counts
+    ``broadcast_rows`` and its keys within ``BROADCAST_BYTES``.  Otherwise a lookup that knows its entries' row counts
     decides per column: small columns are still broadcast, and a large one is
     shuffled against its own entries, with hot keys sent through a small
     broadcast.  A lookup without counts relies on adaptive skew-join splitting.
     """
     values = _value_columns(lookup)
-    broadcast = total_rows <= broadcast_rows
+    broadcast = total_rows <= broadcast_rows and _key_bytes(lookup) <= BROADCAST_BYTES
     split_hot = not broadcast and "_rows" in lookup.columns
     hot_rows = _hot_threshold(lookup) if split_hot else 0
     side = F.broadcast(lookup) if broadcast else lookup

@@ -1,8 +1,8 @@
 """Parse received JSON lines into typed impressions against the declared schema.
 
-Every line is parsed once into a VARIANT value; each field is then read with
-an explicit check of its JSON type, so the rules do not depend on schema
-inference or on Spark's lenient casts:
+Every line is parsed once, each declared field into a VARIANT value, which is
+then read with an explicit check of its JSON type, so the rules do not depend on
+schema inference or on Spark's lenient casts:
 
 - ``timestamp``: a JSON integer, or a string of digits with an optional sign;
 - ``bidfloor``: a JSON number, or a string holding a decimal number;
@@ -10,8 +10,8 @@ inference or on Spark's lenient casts:
 - ``label``: JSON true/false as 'true'/'false', or a JSON string verbatim;
 - every other field: a JSON string verbatim.
 
-Anything else gives null.  Keys match exactly (case matters) and unknown keys
-are ignored.  A line whose text is not a JSON object (empty, blank, truncated,
+Anything else gives null.  Keys match exactly (case matters), the last of
+repeated keys counts, and unknown keys are ignored.  A line whose text is not a JSON object (empty, blank, truncated,
 ``null``, an array, a bare word) gives no row and belongs to the quarantine.
 """
 
@@ -28,22 +28,27 @@ _NUMBER_TYPES = ("BIGINT", "DOUBLE")
 _INTEGER_ARRAY_TYPES = ("ARRAY<BIGINT>", "ARRAY<VOID>")
 
 
-def _variant(line: Column) -> Column:
-    """The line between brackets, followed by a marker: the parser ignores text after a value, but not inside an array."""
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"end"]')))
+#: Key of an object that is put after each line: the parser ignores text after a value, but not inside an array.
+_END = "end of line"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _object_check(v: Column) -> Column:
-    """True if the marker comes second and last, after one object."""
-    first = F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant")).startswith("OBJECT")
-    marker = F.try_variant_get(v, "$[1]", "string") == "end"
-    return F.coalesce(first & marker & F.try_variant_get(v, "$[2]", "variant").isNull(), F.lit(False))
+def _parsed(line: Column, schema: T.StructType = IMPRESSION_SCHEMA) -> Column:
+    """The line's object as the first element of an array, with a variant per field, and the end marker as the second."""
+    fields = T.StructType([T.StructField(f.name, T.VariantType()) for f in schema.fields] + [T.StructField(_END, T.IntegerType())])
+    return F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{_END}":1}}]')), T.ArrayType(fields), _STRICT)
+
+
+def _object_check(parsed: Column, line: Column) -> Column:
+    """True if the marker comes second and last, after one object, and the line has none of its own."""
+    marker = F.get(parsed, F.lit(1))[_END] == 1
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & marker & ~line.contains(f'"{_END}"'), F.lit(False))
 
 
 def is_json_object(line: Column | str) -> Column:
     """True when the text, white space trimmed, is one JSON object (an empty object too)."""
     line = F.col(line) if isinstance(line, str) else line
-    return _object_check(_variant(line))
+    return _object_check(_parsed(line, T.StructType([])), line)
 
 
 def _typed_field(value: Column, name: str, data_type: T.DataType) -> Column:
@@ -78,12 +83,10 @@ def parse_impression_lines(
     text: 'true', 'false' or the string received).  Lines received twice give
     two rows.  Each line is parsed once and each field looked up once.
     """
-    parsed = df.select(*keep, _variant(F.col(line_col)).alias("_json"))
-    objects = parsed.where(_object_check(F.col("_json")))
-    fields = objects.select(
-        *keep, *[F.try_variant_get(F.col("_json"), f"$[0]['{f.name}']", "variant").alias(f"_f{i}") for i, f in enumerate(schema.fields)]
-    )
-    return fields.select(*keep, *[_typed_field(F.col(f"_f{i}"), f.name, f.dataType) for i, f in enumerate(schema.fields)])
+    line = F.col(line_col)
+    parsed = df.select(*[F.col(c) for c in keep], line.alias("_line"), _parsed(line, schema).alias("_json"))
+    objects = parsed.where(_object_check(F.col("_json"), F.col("_line"))).select(*keep, F.get("_json", F.lit(0)).alias("_json"))
+    return objects.select(*keep, *[_typed_field(F.col("_json")[f.name], f.name, f.dataType) for f in schema.fields])
 
 
 def quarantine_lines(df: DataFrame, line_col: str = "line") -> DataFrame:

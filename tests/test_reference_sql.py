@@ -14,7 +14,7 @@ from tests.conftest import data_root
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "bidlens" / "plans"
 TABLES = ("train_impressions", "train_json_lines", "score_impressions", "export_rows", "scoring_weights")
-PLANS = (cleaning, evaluation, export, reports, scoring, training)
+PLANS = (cleaning, export, reports, scoring, training, evaluation)
 
 
 def _query(name: str):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidlens.sources import files
-from bidlens.sources.json_lines import parse_impression_lines, quarantine_lines
+from bidlens.sources.json_lines import parse_impression_lines, quarantine_lines, split_json_lines
 from bidlens.sources.scoring_text import cast_scoring_text, invalid_number_text
 
 # Made-up received lines for the test, covering the field rules and broken lines.
@@ -94,3 +94,18 @@ def test_write_csv_refuses_existing_folder(spark, scratch_dir):
 def test_read_table(spark, data_dir):
     df = files.read_table(spark, data_dir, "train_impressions")
     assert df.where(F.col("impid").isNull()).count() == 0
+
+
+def test_repeated_keys_and_near_misses_of_json_objects(spark):
+    """Made-up lines: the last of repeated keys counts; text after an object, or looser syntax, makes no object."""
+    good = {
+        '{"impid":"a","impid":"b","bidfloor":1.5}': ("b", 1.5),
+        '{"impid":"c","other":{"k":1,"k":2}}': ("c", None),
+        '{"impid":{"k":1,"k":2},"bidfloor":2}': (None, 2.0),
+        " {} ": (None, None),
+    }
+    bad = ['{"a":1},{"b":2}', '{"a":1}]x', '{"a":1} {"a":2}', '{"a":1},{"end of line":1}]', "{'a':1}", '{"bidfloor":NaN}', '[{"a":1}]', "{", "", "null"]
+    df = spark.createDataFrame([(k, line) for k, line in enumerate([*good, *bad])], "line_id long, line string")
+    parsed, quarantine = split_json_lines(df)
+    assert {r.line_id: (r.impid, r.bidfloor) for r in parsed.collect()} == dict(enumerate(good.values()))
+    assert {r.line for r in quarantine.collect()} == set(bad)
