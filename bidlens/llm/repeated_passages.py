@@ -145,12 +145,12 @@ def repeated_windows(docs: DataFrame, id: str = "doc_id", text: str = "text", wi
         seeds = seeds.join(twice.withColumn("more", F.lit(1)), "row", "left") if not first else seeds.withColumn("more", F.lit(0))
         each = seeds.select("row", "more", F.explode(F.arrays_zip("seeds", "counts")).alias("s")).select("row", F.col("s.seeds").alias("seed"), (F.col("s.counts") + F.coalesce("more", F.lit(0))).alias("c"))
         repeated = each.groupBy("seed").agg(F.sum("c").alias("c")).where("c > 1").select("seed")
-        by_row = each.select("row", "seed").join(repeated, "seed").groupBy("row").agg(F.collect_list("seed").alias("repeated"))
+        by_row = each.select("row", "seed").join(repeated.hint("merge"), "seed").groupBy("row").agg(F.collect_list("seed").alias("repeated"))
         if first:
             by_row = by_row.join(copies.where("row <> stands").select("row"), "row", "left_anti")
         before = state
         state = materialize(
-            state.join(by_row, "row").select("row", "text", "alive", "repeated").mapInArrow(partial(_survivors, length=length, window=window), f"row {kind}, text string, alive {_SPANS}"),
+            state.join(by_row.hint("merge"), "row").select("row", "text", "alive", "repeated").mapInArrow(partial(_survivors, length=length, window=window), f"row {kind}, text string, alive {_SPANS}"),
             "stretches",
         )
         discard(seeds_table)
@@ -192,7 +192,7 @@ def _cut_all(docs: DataFrame, text: str, window: int, carry: list[str]) -> DataF
     source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).cast("string").alias("text"), F.struct(*carry).alias("rest"))
     source = materialize(source, "rows")
     spans = materialize_only(docs.sparkSession, "spans", lambda: repeated_windows(source, "row", "text", window))
-    joined = source.join(spans, "row", "left").select("row", "text", "alive", "rest")
+    joined = source.join(spans.hint("merge"), "row", "left").select("row", "text", "alive", "rest")
     schema = f"row long, text string, n_words long, n_removed long, rest {dict(source.dtypes)['rest']}"
     return joined.mapInArrow(partial(_cut, window=window), schema)
 
