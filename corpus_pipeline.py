@@ -40,7 +40,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
         groups = near_duplicates.near_duplicate_groups(rows, ROW).select(ROW, "component_id")
         order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
         kept = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(F.min(order).alias("first"))
-        return rows.join(kept.select(F.col("first")[ROW].alias(ROW)), ROW, "left_semi").select(docs.columns)
+        return rows.join(kept.select(F.col("first")[ROW].alias(ROW)).hint("merge"), ROW, "left_semi").select(docs.columns)
 
     return materialize_in_turn(spark, "near-duplicates", docs, kept_rows)
 
