@@ -25,8 +25,10 @@ from bidlens.llm.word_ids import WordIds
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pieces whose ids a worker remembers, and the longest of them in characters.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 REMEMBERED_LENGTH = 64
+#: Texts that are decoded at a time.
+DECODED_ROWS = 256
 #: Above every rank: no merge.
 _NEVER = 1 << 60
 
@@ -166,7 +168,8 @@ def _encode(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
 
 def _digest(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     coder = _decoder(shared)
-    for batch in batches:
+    parts = (batch.slice(k, DECODED_ROWS) for batch in batches for k in range(0, batch.num_rows, DECODED_ROWS))
+    for batch in parts:  # a few texts at a time, as ids and bytes take several times their space
         ids = batch.column(1).to_pylist()
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()), batch.column(1), pa.array([coder.decode(x) for x in ids], pa.binary())], ["row", "n_tokens", "ids", "decoded"])
 
