@@ -33,6 +33,10 @@ from bidlens.schema import CATEGORY_COLUMNS, WEIGHT_COLUMN
 FEATURES = "selectedFeatures"
 
 
+class NothingToFit(ValueError):
+    """The training table has no rows, one label class only, or no feature slot to select."""
+
+
 def selected_values(selected: list[tuple[int, str, str | None]], bidfloor: str = "bidfloor") -> list[Column]:
     """Value of each selected slot: bidfloor (0.0 if missing) for slot 0, else 1.0 when the row holds the slot's value."""
     values = []
@@ -124,9 +128,9 @@ def fitted_layout(train: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS, labe
     n = max((r["n"] for r in summary), default=0)
     p = max((r["p"] for r in summary), default=0)
     if n == 0:
-        raise ValueError("the training table is empty")
+        raise NothingToFit("the training table is empty")
     if p in (0, n):
-        raise ValueError("the training table holds a single label class; the classifier needs both")
+        raise NothingToFit("the training table holds a single label class; the classifier needs both")
     return dictionary, layout_from({r["column_name"]: r["k"] for r in summary}, cols)
 
 
@@ -167,7 +171,7 @@ def fit_click_model(
     dictionary, layout = fitted_layout(train, cols, label)
     selected = select_slots(train, dictionary, layout, selector, num_features, fpr, label)
     if not selected:
-        raise ValueError("no feature slot was selected")
+        raise NothingToFit("no feature slot was selected")
     lr = LogisticRegression(
         featuresCol=FEATURES,
         labelCol=label,

@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 from bidlens.functions.expressions import received_seconds
 from bidlens.operators import features as feat
 from bidlens.operators import model as mdl
+from bidlens.operators.calibration import click_rate_steps, with_click_rate
+from bidlens.operators.calibration import misjudged_segments as segments_of
 from bidlens.operators.cleaning import clean_impressions
 from bidlens.operators.indexing import keep_seen
-from bidlens.operators.metrics import area_under_curve, capture_curve, confusion_counts, counts_by_probability, rates
+from bidlens.operators.metrics import PROBABILITY_DECIMALS, area_under_curve, capture_curve, confusion_counts, counts_by_probability, rates
 from bidlens.operators.ranking import running_totals
 from bidlens.operators.sampling import key_hash, keyed_holdout
 from bidlens.operators.scoring import score_with_weights
 from bidlens.operators.slots import fit_all_slots, fit_slot_model, number_slots, slot_rows, sum_equal_rows
 from bidlens.plans import prepare
+from bidlens.plans.cleaning import merge_received_impressions
+from bidlens.plans.scoring import score_with_weights as scored_impressions
 from bidlens.plans.scoring import scored_training
 from bidlens.schema import CATEGORY_COLUMNS, WEIGHT_COLUMN
-from bidlens.session import materialize
+from bidlens.session import materialize, scratch_path
+from bidlens.sources.versions import replace_table
 
 #: Fits of one fold that run at the same time, and how exact they are; the area under the curve needs no more.
 PARALLEL_FITS = 6
@@ -166,3 +171,48 @@ def predict_every_impression(spark: SparkSession, data_dir: str) -> DataFrame:
     train = materialize(table.where(~keyed_holdout("impid")), "training")
     return every_prediction(mdl.fit_click_model(train), prepare.scoring_table(spark, data_dir))
 
+
+
+def predict_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click rate seen at the stored model's probability, for every unlabelled impression."""
+    steps = click_rate_steps(materialize(counts_by_probability(scored_training(spark, data_dir)), "probabilities"))
+    scored = scored_impressions(spark, data_dir).select("impid", F.round("probability", PROBABILITY_DECIMALS).alias("probability"))
+    return with_click_rate(scored, steps, "probability")
+
+
+def misjudged_segments(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """Pairs of category values whose clicks differ most from what the stored model's probabilities lead to expect."""
+    counts = materialize(counts_by_probability(scored_training(spark, data_dir), CATEGORY_COLUMNS), "segment-rows")
+    steps = click_rate_steps(counts.groupBy("p").agg(F.sum("rows").alias("rows"), F.sum("positives").alias("positives")))
+    return segments_of(with_click_rate(counts, steps), CATEGORY_COLUMNS, k)
+
+
+def better_weights(model_ready: DataFrame, weights: DataFrame) -> DataFrame:
+    """The coefficients of a freshly fitted model if it ranks the held-out rows better than ``weights``, or else ``weights``.
+
+    Columns: ``feature, category, weight``, and in every row ``source`` ('fitted'
+    or 'stored'), ``stored_auc`` and ``fitted_auc``.  The areas are null if the
+    held-out rows are all of one class, or if no model can be fitted.
+    """
+    try:
+        model, table = compared(model_ready, weights)
+    except mdl.NothingToFit:
+        model, areas = None, {}
+    else:
+        areas = {r["model"]: r["auc"] for r in table.select("model", "auc").collect()}
+    stored, fitted = areas.get("stored"), areas.get("fitted")
+    replace = stored is not None and fitted is not None and fitted > stored
+    chosen = model.stored_weights(weights.sparkSession) if replace else weights.select("feature", "category", "weight")
+    area = lambda value, name: F.lit(value).cast("double").alias(name)
+    return chosen.select("*", F.lit("fitted" if replace else "stored").alias("source"), area(stored, "stored_auc"), area(fitted, "fitted_auc"))
+
+
+def refresh_stored_model(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Refit the click model on all received impressions, and replace the stored coefficients only if it ranks better.
+
+    The coefficients become the next version of ``table``, or of a new table;
+    :func:`bidlens.sources.versions.read_current` reads it for scoring.
+    """
+    received = merge_received_impressions(spark, data_dir).drop("line_id", "received_at")
+    weights = better_weights(prepare.model_ready(clean_impressions(received)), prepare.weights_table(spark, data_dir))
+    return replace_table(weights, table or scratch_path(spark, "stored-model"))

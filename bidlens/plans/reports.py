@@ -17,6 +17,7 @@ from bidlens.functions.expressions import (
 from bidlens.operators import reports as R
 from bidlens.operators import sketches as K
 from bidlens.operators.cleaning import fill_categories
+from bidlens.operators.reach import reach_plan
 from bidlens.plans import prepare
 from bidlens.schema import CATEGORY_COLUMNS, MISSING_CATEGORY
 from bidlens.sources.json_lines import parse_impression_lines
@@ -183,3 +184,8 @@ def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
 def click_rate_by_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click rate by how many impressions a user had seen before."""
     return R.click_rate_by_exposure(prepare.raw_training(spark, data_dir))
+
+
+def publisher_reach_plan(spark: SparkSession, data_dir: str, steps: int = 20) -> DataFrame:
+    """Publishers chosen one after another so that each adds the most users not yet reached."""
+    return reach_plan(prepare.raw_training(spark, data_dir), steps)

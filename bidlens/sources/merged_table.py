@@ -13,49 +13,29 @@ the objects without an impression id.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidlens.session import materialize
 from bidlens.sources.json_lines import parse_impression_lines, quarantine_lines
+from bidlens.sources.versions import newest_complete, version_folder, versions
 
 IMPRESSIONS = "impressions"
 #: Lines that are not JSON objects: line_id, received_at, line.
 QUARANTINE = "quarantine"
 #: JSON objects without an impression id: line_id, received_at, line.
 WITHOUT_ID = "without_id"
-_VERSION = re.compile(r"version-(\d+)")
-
-
-def _versions(spark: SparkSession, table: str) -> dict[int, bool]:
-    """Numbers of the versions begun, and whether each is complete."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(table)
-    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(root):
-        return {}
-    found = {}
-    for status in files.listStatus(root):
-        if match := _VERSION.fullmatch(status.getPath().getName()):
-            done = spark._jvm.org.apache.hadoop.fs.Path(f"{_folder(table, int(match[1]))}/{IMPRESSIONS}/_SUCCESS")
-            found[int(match[1])] = files.exists(done)
-    return found
-
-
-def _folder(table: str, version: int) -> str:
-    return f"{table.rstrip('/')}/version-{version:08d}"
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
     """Number of the newest complete version; None if there is none."""
-    return max((v for v, complete in _versions(spark, table).items() if complete), default=None)
+    return newest_complete(versions(spark, table, IMPRESSIONS))
 
 
 def superseded_versions(spark: SparkSession, table: str) -> list[str]:
     """Folders of the versions before the newest complete one, incomplete ones among them."""
     newest = current_version(spark, table)
-    return [_folder(table, v) for v in sorted(_versions(spark, table)) if newest is not None and v < newest]
+    return [version_folder(table, v) for v in sorted(versions(spark, table, IMPRESSIONS)) if newest is not None and v < newest]
 
 
 def read_merged(spark: SparkSession, table: str, part: str = IMPRESSIONS, version: int | None = None) -> DataFrame:
@@ -63,7 +43,7 @@ def read_merged(spark: SparkSession, table: str, part: str = IMPRESSIONS, versio
     version = current_version(spark, table) if version is None else version
     if version is None:
         raise FileNotFoundError(f"{table} has no complete version")
-    return spark.read.parquet(f"{_folder(table, version)}/{part}")
+    return spark.read.parquet(f"{version_folder(table, version)}/{part}")
 
 
 def latest_per_impression(rows: DataFrame) -> DataFrame:
@@ -80,9 +60,9 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table: str) -> int:
     old version whose impression gets no new line are copied without a shuffle
     as long as Spark can broadcast the new ids.
     """
-    begun = _versions(spark, table)
-    old = max((v for v, complete in begun.items() if complete), default=None)
-    folder = _folder(table, max(begun, default=0) + 1)
+    begun = versions(spark, table, IMPRESSIONS)
+    old, new = newest_complete(begun), max(begun, default=0) + 1
+    folder = version_folder(table, new)
     lines = lines.select("line_id", "received_at", "line")
 
     parsed = parse_impression_lines(lines, keep=("line_id", "received_at", "line"))
@@ -99,4 +79,4 @@ def merge_lines(spark: SparkSession, lines: DataFrame, table: str) -> int:
         touched = before.join(ids, "impid", "left_semi").select(merged.columns)
         merged = before.join(ids, "impid", "left_anti").select(merged.columns).unionByName(latest_per_impression(merged.unionByName(touched)))
     merged.write.mode("errorifexists").parquet(f"{folder}/{IMPRESSIONS}")
-    return int(_VERSION.search(folder)[1])
+    return new
