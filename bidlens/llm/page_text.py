@@ -1,16 +1,20 @@
-"""Main text of web pages by the container path that a host's pages agree on.
+"""Main text of web pages by the containers that a host's pages agree on.
 
 Each page scores its containers by the text they hold.  Paths are generalised
 to tags and classes without digits, and the pages of a host vote on them.  The
 winning path then selects the text of every page of the host, together with
 what stands beside that container and is mostly unlinked: titles, leads and
-further sections.  A page without that path uses its own best container.
+further sections.  The same vote throws out containers that say the same on
+most pages (rights, authors, notices) and, outside an ``article`` element, those
+that hold little of the text (weather, teasers).  A page without the winning
+path uses its own best container.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -52,6 +56,11 @@ _INLINE = {
 }
 _CONTAINERS = {"article", "main", "section", "div", "td", "body", "html", "blockquote"}
 _ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Outside an article element, containers with less than this share of a page's text, on average, don't belong to the article.
+LEAST_PART = 0.05
+#: Containers are judged by their host if at least this share of its pages have them, and their repetition from this many pages on.
+JUDGED_SHARE = 0.02
+REPEATED_PAGES = 3
 _STOPS = {"ul", "ol", "dl", "table"} | _CONTAINERS
 
 
@@ -160,7 +169,8 @@ def _text_blocks(page: str, main: set[int]) -> tuple[list[tuple[tuple[str, ...],
                 article = len(articles) - 1
             named_aside = False
         hidden = bool(attributes and _HIDDEN.search(attributes))
-        if tag in _ASIDE_TAGS or hidden or named_aside and tag not in ("html", "body"):
+        titles = tag == "header" and any(t[0] == "article" for t in open_tags)  # an article's own header holds its title
+        if tag in _ASIDE_TAGS and not titles or hidden or named_aside and tag not in ("html", "body"):
             asides.append((around, not hidden and (tag in _WRAPPER_TAGS or tag not in _ASIDE_TAGS)))
             around = len(asides) - 1
             in_aside = in_aside or around not in main
@@ -182,66 +192,115 @@ def container_scores(blocks: list[tuple[tuple[str, ...], str, int]]) -> Counter:
     return scores
 
 
+def container_texts(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[Counter, dict[str, int]]:
+    """Length and checksum of all text in each container path."""
+    sizes, sums = Counter(), {}
+    for path, text, _ in blocks:
+        data = text.encode("utf-8", "replace")
+        for depth in range(1, len(path) + 1):
+            name = "/".join(path[:depth])
+            sizes[name] += len(text)
+            sums[name] = zlib.crc32(data, sums.get(name, 0))
+    return sizes, sums
+
+
+_VOTES = "host string, path string, text long, share double, part double"
+
+
 def _score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, paths, shares = [], [], []
+        rows = []
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            scores = container_scores(text_blocks(page.as_py() or ""))
+            blocks = text_blocks(page.as_py() or "")
+            scores = container_scores(blocks)
             total = sum(scores.values()) or 1
-            for path, score in scores.items():
-                if score > 0.1 * total:
-                    hosts.append(host)
-                    paths.append(path)
-                    shares.append(score / total)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(shares, pa.float64())], ["host", "path", "share"])
+            sizes, sums = container_texts(blocks)
+            for path, size in sizes.items():
+                share = scores[path] / total
+                rows.append((host, path, sums[path], share if share > 0.1 else 0.0, size / sizes["page"]))
+        columns = list(zip(*rows)) or [()] * 5
+        kinds = (pa.string(), pa.string(), pa.int64(), pa.float64(), pa.float64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "path", "text", "share", "part"])
+
+
+def host_votes(pages: DataFrame) -> DataFrame:
+    """``host, vote`` from ``host, page``: the winning ``path``, and the paths that are ``repeated`` or ``small`` on the host's pages.
+
+    Ties go to the last path in alphabetical order.  Texts count as repeated if
+    they differ less than half as often as whole pages do, so that copies of
+    pages don't matter.
+    """
+    texts = pages.select("host", "page").mapInArrow(_score, _VOTES).groupBy("host", "path", "text")
+    texts = texts.agg(F.count("*").alias("n"), F.sum("share").alias("share"), F.sum("part").alias("part"))
+    paths = texts.groupBy("host", "path").agg(F.sum("n").alias("n"), F.count("*").alias("texts"), F.sum("share").alias("votes"), (F.sum("part") / F.sum("n")).alias("part"))
+    paths = materialize(paths, "container-votes")
+    best = paths.where("votes > 0").groupBy("host").agg(F.max(F.struct("votes", "path")).path.alias("path"))
+    whole = paths.where("path = 'page'").select("host", F.col("n").alias("pages"), F.col("texts").alias("page_texts"))
+    repeated = (F.col("n") >= REPEATED_PAGES) & (2 * F.col("texts") * F.col("pages") < F.col("page_texts") * F.col("n"))
+    small = (F.col("part") < LEAST_PART) & ~F.col("path").rlike(r"/(article|main)\b")
+    judged = paths.join(whole, "host").where(F.col("n") >= JUDGED_SHARE * F.col("pages")).where(repeated | small)
+    # a page has few containers, so few paths are on so many of a host's pages
+    listed = lambda which: F.sort_array(F.collect_list(F.when(which, F.col("path"))))
+    judged = judged.groupBy("host").agg(listed(repeated).alias("repeated"), listed(small).alias("small"))
+    none = F.array().cast("array<string>")
+    vote = F.struct("path", F.coalesce("repeated", none).alias("repeated"), F.coalesce("small", none).alias("small"))
+    return best.join(judged, "host", "left").select("host", vote.alias("vote"))
 
 
-def _with_surroundings(blocks: list[tuple[tuple[str, ...], str, int]], best: tuple[str, ...]) -> list[str]:
+def _with_surroundings(blocks: list[tuple[tuple[str, ...], str, int]], best: tuple[str, ...], repeated: set[str], small: set[str]) -> list[str]:
     """Text under the path ``best`` and of the parts beside it that are mostly unlinked, in the page's order.
 
     A part is a container that branches off from the path, with all it holds,
-    or a single block directly in one of the path's containers.
+    or a single block directly in one of the path's containers.  Parts in
+    ``small`` are left out, and so are containers in ``repeated`` wherever they
+    stand, except those around ``best``.
     """
     parts, sizes, links = [], Counter(), Counter()
     for k, (path, text, linked) in enumerate(blocks):
         shared = next((i for i, (a, b) in enumerate(zip(path, best)) if a != b), min(len(path), len(best)))
         part = best if shared == len(best) else path[: shared + 1] if len(path) > shared else k
+        if repeated and any("/".join(path[:depth]) in repeated for depth in range(shared + 1, len(path) + 1)):
+            part = None
+        elif small and part != best and part != k and "/".join(part) in small:
+            part = None
         parts.append(part)
         sizes[part] += len(text)
         links[part] += linked
-    return [text for part, (_, text, _) in zip(parts, blocks) if part == best or 2 * links[part] < sizes[part]]
+    return [text for part, (_, text, _) in zip(parts, blocks) if part == best or part is not None and 2 * links[part] < sizes[part]]
 
 
-def main_text(page: str | None, path: str | None) -> str:
+def main_text(page: str | None, path: str | None, repeated: Iterable[str] = (), small: Iterable[str] = ()) -> str:
     """Text of the article around ``path``, or around the page's best container if it has no text there."""
     blocks = text_blocks(page or "")
     best = tuple(path.split("/")) if path else None
     if not best or not any(at[: len(best)] == best for at, _, _ in blocks):
         scores = container_scores(blocks)
         best = tuple(max(scores, key=lambda p: (scores[p], p)).split("/")) if any(scores.values()) else None
-    return " ".join(_with_surroundings(blocks, best)) if best else ""
+    return " ".join(_with_surroundings(blocks, best, set(repeated), set(small))) if best else ""
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [main_text(page.as_py(), path) for page, path in zip(batch.column(2), batch.column(3).to_pylist())]
+        votes = batch.column(3).to_pylist()
+        texts = [main_text(page.as_py(), **(vote or {"path": None})) for page, vote in zip(batch.column(2), votes)]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["row", "url", "text"])
 
 
 def extract_main_text(pages: DataFrame, id: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """``id, url, text`` for every page; pages that are null, empty or without article text give an empty text.
 
-    Pages without a host vote together.  Repeated rows are extracted each.
+    Pages without a host vote together.  Repeated rows are extracted each, and
+    further columns are left out.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url).cast("string"), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1)), F.lit(""))
     source = pages.select(F.col(id).alias("row"), F.col(url).cast("string").alias("url"), F.col(page).cast("string").alias("page"), host.alias("host"))
-    votes = source.select("host", "page").mapInArrow(_score, "host string, path string, share double").groupBy("host", "path").agg(F.sum("share").alias("votes"))
-    best = votes.groupBy("host").agg(F.max(F.struct("votes", "path")).path.alias("path"))
-    winners = materialize(best, "paths")
-    common = winners.groupBy("path").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "path").first()
-    usual = common.path if common else None
-    # hosts that agree with the most common path need no row, which keeps this side small enough to broadcast where templates are alike
-    others = materialize(winners.where(F.col("path") != F.lit(usual)), "paths")
-    joined = source.join(others, "host", "left").select("row", "url", "page", F.coalesce("path", F.lit(usual)).alias("path"))
+    winners = materialize(host_votes(source), "paths")
+    common = winners.groupBy("vote").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "vote").select("vote").limit(1)
+    usual = common.first()
+    # hosts that agree with the most common vote need no row, which keeps this side small enough to broadcast where templates are alike
+    lists = lambda values: F.lit(list(values)).cast("array<string>")
+    alike = F.struct(F.lit(usual.vote.path).alias("path"), lists(usual.vote.repeated).alias("repeated"), lists(usual.vote.small).alias("small")) if usual else None
+    others = materialize(winners.where(F.col("vote") != alike), "paths") if usual else winners
+    joined = source.join(others, "host", "left").select("row", "url", "page", (F.coalesce("vote", alike) if usual else F.col("vote")).alias("vote"))
     kind = dict(source.dtypes)["row"]
     return joined.mapInArrow(_extract, f"row {kind}, url string, text string").select(F.col("row").alias(id), F.col("url").alias(url), "text")

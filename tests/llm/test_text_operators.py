@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from bidlens.llm import benchmark_leaks, byte_pairs, language, near_duplicates, page_text, perspectives, quality_rules, repeated_passages, similar_texts, token_files, url_lists
 from bidlens.llm.queries import ENGLISH_TOKENIZER, MULTILINGUAL_RANKS, tokenizer_file
@@ -207,6 +208,26 @@ def test_main_text_has_all_parts_of_the_article(spark):
     assert found == {1: f"Title Lead {body}", 2: f"{body} {more}"}
 
 
+def test_the_pages_of_a_host_decide_what_belongs_to_the_article(spark):
+    """Made-up pages of two templates; the same boxes are part of the article on one host only."""
+    share_package(spark)
+    rows, expected = [], {}
+    for k in range(6):
+        body, more, weather = prose(720 + k, 120), prose(740 + k, 60), f"{k} degrees"
+        boxes = f'<div class="legal">All rights reserved by the owners of this site</div><div class="weather">{weather}</div>'
+        rows.append((k, "https://a.example/1", f'<body><div class="post"><h1>Title {k}</h1><p>{body}</div><div class="more">{more}</div>{boxes}'))
+        expected[k] = f"Title {k} {body} {more}"
+        rows.append((10 + k, "https://b.example/1", f'<article><header><h1>Title {k}</h1></header><div class="post">{body}<div class="bio">By the staff</div></div><div class="weather">{weather}</div></article>'))
+        expected[10 + k] = f"Title {k} {body} {weather}"
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_main_text(table).collect()} == expected
+    # without the votes of the other pages, the boxes stay
+    assert page_text.main_text(rows[0][2], None).endswith("0 degrees")
+    assert page_text.extract_main_text(table.limit(0)).collect() == []
+    empty = table.withColumn("html", F.lit(None).cast("string"))
+    assert {r.text for r in page_text.extract_main_text(empty).collect()} == {""}
+
+
 def test_every_participant_is_the_assistant_once(spark):
     # made-up turns
     rows = [(1, 0, "system", "be kind"), (1, 1, "ann", "hi"), (1, 2, "bob", None), (1, 3, None, "?"), (None, 0, "ann", "alone")]
