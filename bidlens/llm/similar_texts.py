@@ -96,6 +96,8 @@ def linked_components(rows: DataFrame, texts: DataFrame, words: int, percent: in
     ``rows`` has candidates as :func:`deal_blocks` returns them, written down;
     ``texts`` has ``id, text``.  Texts without a link are left out.
     """
+    # most texts are beside no other; those that are get compared up to twice
+    texts = materialize(texts.join(rows.select("id").distinct().hint("merge"), "id", "left_semi"), "candidate-texts")
 
     def links(of: DataFrame) -> DataFrame:
         blocks = of.select("leader", "block", "id").join(texts.hint("merge"), "id").select("leader", "block", "id", "text")
