@@ -1,10 +1,10 @@
-"""Upper-tail probability of the chi-squared distribution, vectorised with numpy.
+"""Upper-tail probability of the chi-squared distribution, with numpy.
 
-``p = 1 - P(dof/2, x/2)`` where ``P`` is the regularised lower incomplete
-gamma function, evaluated by its power series when ``x < a + 1`` and through
-the continued fraction of the upper function otherwise (Numerical Recipes,
-section 6.2).  The result is computed as ``1 - cdf``, so very strong
-statistics give exactly 0.0 and rank by slot order among themselves.
+Degrees of freedom are whole numbers, for which the tail is a finite sum: the
+regularised incomplete gamma function at 1/2 or 1 and one term for every two
+further degrees (NIST Digital Library of Mathematical Functions, 8.4 and 8.8).
+The result is computed as ``1 - cdf``, so very strong statistics give exactly
+0.0 and rank by slot order among themselves.
 """
 
 from __future__ import annotations
@@ -22,53 +22,23 @@ from pyspark.sql import types as T
 # Ship this module's code with the UDF, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_ITER = 1_000_000
 
+def _tail(x: float, dof: int) -> float:
+    """Q(dof / 2, x) for positive finite ``x``.
 
-
-def _lgamma(a: np.ndarray) -> np.ndarray:
-    return np.array([math.lgamma(v) for v in a.ravel()], dtype=float).reshape(a.shape)
-
-
-def _lower_series(a: np.ndarray, x: np.ndarray) -> np.ndarray:
-    total = 1.0 / a
-    term = 1.0 / a
-    n = np.zeros_like(a)
-    active = np.ones(a.shape, dtype=bool)
-    for _ in range(_MAX_ITER):
-        if not active.any():
-            break
-        n = np.where(active, n + 1.0, n)
-        term = np.where(active, term * x / (a + n), term)
-        total = np.where(active, total + term, total)
-        active &= np.abs(term) > np.abs(total) * _EPS
-    return total * np.exp(-x + a * np.log(x) - _lgamma(a))
-
-
-def _upper_fraction(a: np.ndarray, x: np.ndarray) -> np.ndarray:
-    b = x + 1.0 - a
-    c = np.full(a.shape, 1.0 / _TINY)
-    d = 1.0 / b
-    h = d.copy()
-    active = np.ones(a.shape, dtype=bool)
-    for i in range(1, _MAX_ITER):
-        if not active.any():
-            break
-        an = -i * (i - a)
-        b = b + 2.0
-        d_new = an * d + b
-        d_new = np.where(np.abs(d_new) < _TINY, _TINY, d_new)
-        c_new = b + an / c
-        c_new = np.where(np.abs(c_new) < _TINY, _TINY, c_new)
-        d_new = 1.0 / d_new
-        delta = d_new * c_new
-        h = np.where(active, h * delta, h)
-        d = np.where(active, d_new, d)
-        c = np.where(active, c_new, c)
-        active &= np.abs(delta - 1.0) > _EPS
-    return np.exp(-x + a * np.log(x) - _lgamma(a)) * h
+    The terms are those of a Poisson distribution with mean ``x``; those more
+    than ten standard deviations and fifty from the mean are left out, as they
+    are too small to count.
+    """
+    start = 0.5 if dof % 2 else 1.0
+    first = math.erfc(math.sqrt(x)) if dof % 2 else math.exp(-x)
+    reach = 10 * math.sqrt(x) + 50
+    low = start + max(0, math.floor(x - reach))
+    powers = np.arange(low, min(dof / 2, x + reach))
+    if not len(powers):
+        return first
+    log_factorials = math.lgamma(low + 1) + np.append(0.0, np.cumsum(np.log(powers[1:])))
+    return first + float(np.exp(powers * math.log(x) - x - log_factorials).sum())
 
 
 def chi2_pvalue(statistic: np.ndarray, dof: np.ndarray) -> np.ndarray:
@@ -76,19 +46,12 @@ def chi2_pvalue(statistic: np.ndarray, dof: np.ndarray) -> np.ndarray:
 
     ``dof`` of 0 or a statistic of 0 (or less) gives 1.0.
     """
-    x = np.asarray(statistic, dtype=float) / 2.0
-    a = np.asarray(dof, dtype=float) / 2.0
-    p = np.ones(x.shape, dtype=float)
-    ok = (a > 0) & (x > 0) & np.isfinite(x)
-    series = ok & (x < a + 1.0)
-    fraction = ok & ~series
-    if series.any():
-        p[series] = 1.0 - _lower_series(a[series], x[series])
-    if fraction.any():
-        p[fraction] = 1.0 - (1.0 - _upper_fraction(a[fraction], x[fraction]))
-    infinite = (a > 0) & np.isinf(x)
-    p[infinite] = 0.0
-    return np.clip(p, 0.0, 1.0)
+    x, dof = np.asarray(statistic, dtype=float) / 2.0, np.asarray(dof, dtype=float)
+    p = np.where((dof > 0) & np.isposinf(x), 0.0, 1.0)
+    usable = (dof > 0) & (x > 0) & np.isfinite(x)
+    tails = np.array([_tail(v, int(d)) for v, d in zip(x[usable], dof[usable])], dtype=float)
+    p[usable] = 1.0 - np.clip(1.0 - tails, 0.0, 1.0)
+    return p
 
 
 @F.pandas_udf(T.DoubleType())
