@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from bidlens.session import materialize
 
 
-def key_runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Consecutive rows that are equal in the first ``keys`` columns, as one table each."""
+def whole_runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Tables of whole runs of rows that are equal in the first ``keys`` columns, and where each run begins and the last ends."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -25,13 +26,19 @@ def key_runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[pa.Table]
         for k in range(keys):
             values = table.column(k).to_numpy()
             changed |= values[1:] != values[:-1]
-        start = 0
-        for cut in (np.flatnonzero(changed) + 1).tolist():
-            yield table.slice(start, cut - start)
-            start = cut
-        rest = table.slice(start)
+        starts = [0, *(np.flatnonzero(changed) + 1).tolist()]
+        if starts[-1]:
+            yield table.slice(0, starts[-1]), starts
+        rest = table.slice(starts[-1])
     if rest is not None and len(rest):
-        yield rest
+        yield rest, [0, len(rest)]
+
+
+def key_runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Consecutive rows that are equal in the first ``keys`` columns, as one table each."""
+    for table, starts in whole_runs(batches, keys):
+        for a, b in pairwise(starts):
+            yield table.slice(a, b - a)
 
 
 def _pinned(edges: DataFrame) -> tuple[DataFrame, dict]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from math import comb, log
 
 import numpy as np
@@ -21,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidlens.llm.groups import key_runs
-from bidlens.llm.similar_texts import deal_blocks, linked_components, shingle_sets
+from bidlens.llm.groups import whole_runs
+from bidlens.llm.similar_texts import deal_blocks, joined_shingle_sets, linked_components
 from bidlens.llm.words import in_runs, mix
 from bidlens.session import materialize, materialize_only
 
@@ -39,49 +40,66 @@ def least_shared(k: int, percent: int) -> int:
     return t
 
 
+def _sums(values: np.ndarray, at: np.ndarray) -> pa.Array:
+    """Sum of each text's hashes modulo 2**64, as signed integers."""
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(values, dtype=np.uint64)])
+    return pa.array((sums[at[1:]] - sums[at[:-1]]).view(np.int64))
+
+
 def _sketch(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     salt = np.uint64(0xA24BAED4963EE407)
     for batch in batches:
         for k, run in in_runs(batch.column(1)):
-            sets = shingle_sets(run, words)
-            kept = [s[:SKETCH] for s in sets]
-            at = np.cumsum([0, *map(len, kept)], dtype=np.int32)
+            values, at = joined_shingle_sets(run, words)
+            n = np.diff(at)
+            kept = values[np.arange(len(values)) - np.repeat(at[:-1], n) < SKETCH]
+            ends = np.cumsum([0, *np.minimum(n, SKETCH)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column(0).slice(k, len(sets)),
-                    batch.column(2).slice(k, len(sets)),
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)),
-                    pa.array(np.array([mix(s ^ salt).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(at, np.concatenate(kept).view(np.int64)),
+                    batch.column(0).slice(k, len(run)),
+                    batch.column(2).slice(k, len(run)),
+                    pa.array(n, pa.int64()),
+                    _sums(mix(values), at),
+                    _sums(mix(values ^ salt), at),
+                    pa.ListArray.from_arrays(ends, kept.view(np.int64)),
                 ],
                 ["id", "doc", "n", "h1", "h2", "sketch"],
             )
 
 
+def _has_partner(sketches: np.ndarray, lengths: np.ndarray, percent: int, enough: int) -> np.ndarray:
+    """Which of a block's sketches, joined to one array, have another whose similarity, estimated on the union of both, may suffice."""
+    texts = len(lengths)
+    values, code = np.unique(sketches, return_inverse=True)
+    has = np.zeros((texts, len(values)), dtype=bool)
+    has[np.repeat(np.arange(texts), lengths), code] = True
+    found = np.zeros(texts, dtype=bool)
+    for a in range(texts - 1):
+        if found.all():
+            break
+        others = has[a + 1 :]
+        seen = np.cumsum(others | has[a], axis=1)
+        shared = (others & has[a] & (seen <= SKETCH)).sum(axis=1)
+        size = seen[:, -1]
+        near = np.where(size < SKETCH, 100 * shared >= percent * size, shared >= enough)
+        found[a + 1 :] |= near
+        found[a] |= near.any()
+    return found
+
+
 def _plausible(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows of each block with a partner whose similarity, estimated on the union of both sketches, may suffice."""
+    """Rows of single blocks with a plausible partner in them, and all rows of leaders with several blocks."""
     enough = least_shared(SKETCH, percent)
-    for group in key_runs(batches, 2):
-        column = group.column("sketch").combine_chunks()
-        lengths = np.diff(column.offsets.to_numpy())
-        values, code = np.unique(column.flatten().to_numpy().view(np.uint64), return_inverse=True)
-        has = np.zeros((len(group), len(values)), dtype=bool)
-        has[np.repeat(np.arange(len(group)), lengths), code] = True
-        keep = group.column("blocks").to_numpy() > 1
-        for a in range(len(group)):
-            if keep[a] and keep.all():
-                break
-            union = has | has[a]
-            seen = np.cumsum(union, axis=1)
-            shared = (has & has[a] & (seen <= SKETCH)).sum(axis=1)
-            size = seen[:, -1]
-            near = np.where(size < SKETCH, 100 * shared >= percent * size, shared >= enough)
-            near[a] = False
-            keep |= near
-            keep[a] |= near.any()
+    for table, starts in whole_runs(batches, 2):
+        column = table.column("sketch").combine_chunks()
+        at = column.offsets.to_numpy() - column.offsets[0].as_py()
+        values, lengths = column.flatten().to_numpy().view(np.uint64), np.diff(at)
+        keep = table.column("blocks").to_numpy() > 1
+        for a, b in pairwise(starts):
+            if not keep[a]:
+                keep[a:b] = _has_partner(values[at[a] : at[b]], lengths[a:b], percent, enough)
         if keep.any():
-            yield from group.select(["leader", "block", "blocks", "id"]).filter(pa.array(keep)).combine_chunks().to_batches()
+            yield from table.select(["leader", "block", "blocks", "id"]).filter(pa.array(keep)).combine_chunks().to_batches()
 
 
 def _candidate_rows(classes: DataFrame, percent: int) -> DataFrame:

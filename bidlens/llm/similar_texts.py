@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,35 @@ from bidlens.llm.words import Words, in_runs, window_hashes
 from bidlens.session import materialize
 
 BLOCK = 256
+#: Links that are handed to Spark at a time.
+LINKS = 10_000
+
+
+def joined_shingle_sets(run: Words, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct shingle hashes of each text, one text after the other, and where each text's begin and the last end.
+
+    A text with fewer words is one shingle.
+    """
+    hashes = run.hashes(lower=True)
+    windows = window_hashes(hashes, words)
+    texts = [
+        windows[a : b - words + 1] if b - a >= words else window_hashes(hashes[a:b], max(b - a, 1))
+        for a, b in pairwise(run.first.tolist())
+    ]
+    at = np.cumsum([0, *map(len, texts)])
+    values = np.concatenate(texts)
+    for a, b in pairwise(at.tolist()):
+        values[a:b].sort()
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = values[1:] != values[:-1]
+    new[at[:-1][at[:-1] < at[1:]]] = True
+    return values[new], np.concatenate([[0], np.cumsum(new)])[at]
 
 
 def shingle_sets(run: Words, words: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a text with fewer words is one shingle."""
-    hashes, first = run.hashes(lower=True), run.first.tolist()
-    windows = window_hashes(hashes, words)
-    out = []
-    for a, b in zip(first, first[1:]):
-        out.append(np.unique(windows[a : b - words + 1]) if b - a >= words else window_hashes(hashes[a:b], max(b - a, 1)))
-    return out
+    values, at = joined_shingle_sets(run, words)
+    return [values[a:b] for a, b in pairwise(at.tolist())]
 
 
 def _links(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -39,6 +59,7 @@ def _links(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Itera
     The first text is compared with all; then only texts outside its component
     need comparing, since members of one component gain nothing from each other.
     """
+    a_ids, b_ids = [], []
     for group in key_runs(batches, 2):
         ids, sets = group.column("id").to_numpy(), []
         for _, run in in_runs(group.column("text").combine_chunks()):
@@ -47,7 +68,7 @@ def _links(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Itera
         own = np.repeat(np.arange(len(sets)), sizes)
         values, code = np.unique(np.concatenate(sets), return_inverse=True)
         starts = np.concatenate([[0], np.cumsum(sizes)])
-        root, a_ids, b_ids = np.arange(len(sets)), [], []
+        root = np.arange(len(sets))
         first = int(np.argmax(ids == group.column("leader")[0].as_py()))
         for a in [first, *(k for k in range(len(sets)) if k != first)]:
             if a != first and root[a] == root[first]:
@@ -60,8 +81,11 @@ def _links(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Itera
                     root[root == root[b]] = root[a]
                     a_ids.append(ids[a])
                     b_ids.append(ids[b])
-        if a_ids:
+        if len(a_ids) >= LINKS:
             yield pa.RecordBatch.from_arrays([pa.array(a_ids, pa.int64()), pa.array(b_ids, pa.int64())], ["a", "b"])
+            a_ids, b_ids = [], []
+    if a_ids:
+        yield pa.RecordBatch.from_arrays([pa.array(a_ids, pa.int64()), pa.array(b_ids, pa.int64())], ["a", "b"])
 
 
 def deal_blocks(rows: DataFrame) -> DataFrame:

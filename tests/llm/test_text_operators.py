@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -72,6 +73,21 @@ def test_large_groups_are_compared_across_blocks(docs, texts, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, words=2).collect()} == whole
 
 
+def test_many_small_blocks_are_returned_together():
+    texts = [None, "", "one", "One", *(f"{prose(k // 2, 60)}{' more' * (k % 2)}" for k in range(96))]
+    n = len(texts)
+    rows = pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array(texts, pa.string()), pa.array(range(n))], ["id", "text", "doc"])
+    sketches = pa.Table.from_batches(near_duplicates._sketch([rows], words=2))
+    words = [WORD.findall((text or "").lower()) for text in texts]
+    assert sketches["n"].to_pylist() == [len({*zip(w, w[1:])}) or len(w) for w in words]
+    leaders = pa.array([k - k % 2 for k in range(n)])
+    blocks = pa.table({"leader": leaders, "block": [0] * n, "blocks": [1] * n, "id": range(n), "sketch": sketches["sketch"]}).slice(2).to_batches()
+    plausible = list(near_duplicates._plausible(blocks, percent=80))
+    assert [b.column("id").to_pylist() for b in plausible] == [[*range(2, n - 2)], [n - 2, n - 1]]
+    candidates = pa.table({"leader": leaders, "block": [0] * n, "id": range(n), "text": rows["text"]}).slice(2).to_batches()
+    assert [b.to_pydict() for b in similar_texts._links(candidates, 2, 80)] == [{"a": [*range(2, n, 2)], "b": [*range(3, n, 2)]}]
+
+
 def test_texts_with_a_shared_or_null_id_are_compared(spark):
     share_package(spark)
     one, two, three, alone = (prose(k, 200) for k in range(520, 524))
