op1_near_duplicates: pick each text's rarest values by rank, and list candidates once

Symptom: The JVM takes 187 CPU seconds per GB of input and 1728 MB are shuffled on 0.51 GB of documents.
Evidence: Sketch values were gathered into an array per text before and after a shuffle, only to be sorted, cut and exploded again; the join that lists candidates ran twice, once to count each leader's texts and once for the rows.
Fix: Rank the values of a text (48 at most) with a window and filter by rank; write the candidate pairs down once and read them for both purposes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 568 -> 638 s, shuffle 2.47 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.67 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 270 -> 270 MB; at 6 GB of input CPU 13128 -> 9784 s, shuffle 41.40 -> 38.74 GB, spill 0.00 -> 0.00 GB, read 27.96 -> 27.64 GB, longest task 48 -> 50 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 1015 -> 981 s, shuffle 1.55 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.14 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -19,7 +19,7 @@ from math import comb, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidlens.llm.groups import whole_runs
@@ -109,17 +109,15 @@ def _candidate_rows(classes: DataFrame, percent: int) -> DataFrame:
     size = F.least(F.col("n"), F.lit(SKETCH))
     exact = F.ceil(F.col("n") * percent / 100)
     need = F.when(F.col("n") * 100 <= SKETCH * percent, exact).otherwise(F.least(exact, F.lit(least_shared(SKETCH, percent))))
+    of_text = Window.partitionBy("id")
     lists = (
         entries.join(repeated.hint("merge"), "v")
-        .groupBy("id", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("freq", "v"))).alias("values"))
-        .withColumn("own", size - F.size("values"))
-        .withColumn("take", (size - need + 1 - F.col("own")).cast("int"))
-        .where("take > 0")
-        .select("id", "own", "n", F.explode(F.slice("values", F.lit(1), F.col("take"))).alias("value"))
+        .withColumn("place", F.row_number().over(of_text.orderBy("freq", "v")))
+        .withColumn("own", size - F.count("*").over(of_text))
+        .where(F.col("place") <= size - need + 1 - F.col("own"))
         # sizes of similar sets fall in one band or in neighbouring ones, so each text stands on the lists of two bands
         .withColumn("band", F.floor(F.log("n") / log(100 / min(percent, 99)) + F.lit(1e-9)))
-        .select("id", "own", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("value.v").alias("v"))
+        .select("id", "own", F.explode(F.array("band", F.col("band") + 1)).alias("band"), "v")
         .select("id", "own", F.xxhash64("v", "band").alias("v"))
     )
     lists = materialize(lists, "lists")
@@ -155,7 +153,8 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         key = ["h1", "h2", "n"]
         firsts = sketches.where("n > 0").groupBy(*key).agg(F.min("id").alias("first"), F.min("doc").alias("doc"))
         classes = materialize(sketches.drop("doc").join(firsts.hint("merge"), key).where("id = first").select("id", "n", "sketch"), "classes")
-        rows = deal_blocks(_candidate_rows(classes, percent)).join(classes.select("id", "sketch").hint("merge"), "id")
+        candidates = materialize(_candidate_rows(classes, percent), "candidates")
+        rows = deal_blocks(candidates).join(classes.select("id", "sketch").hint("merge"), "id")
         rows = rows.select("leader", "block", "blocks", "id", "sketch").repartition("leader", "block").sortWithinPartitions("leader", "block")
         rows = materialize(rows.mapInArrow(partial(_plausible, percent=percent), "leader long, block int, blocks int, id long"), "blocks")
 

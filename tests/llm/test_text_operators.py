@@ -88,6 +88,20 @@ def test_many_small_blocks_are_returned_together():
     assert [b.to_pydict() for b in similar_texts._links(candidates, 2, 80)] == [{"a": [*range(2, n, 2)], "b": [*range(3, n, 2)]}]
 
 
+def test_rarest_values_are_picked_without_gathering_them(docs, monkeypatch, capsys):
+    plans, write = {}, near_duplicates.materialize
+
+    def explained(df, name):
+        capsys.readouterr()
+        df.explain()
+        plans[name] = capsys.readouterr().out
+        return write(df, name)
+
+    monkeypatch.setattr(near_duplicates, "materialize", explained)
+    near_duplicates.near_duplicate_groups(docs, words=2)
+    assert "collect_list" not in plans["lists"] and "candidates" in plans
+
+
 def test_texts_with_a_shared_or_null_id_are_compared(spark):
     share_package(spark)
     one, two, three, alone = (prose(k, 200) for k in range(520, 524))
